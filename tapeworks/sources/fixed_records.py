@@ -58,17 +58,26 @@ class RecordSplit(InputPartition):
     tail_bytes: int
 
 
-def _filesystem(path: str):
+def filesystem(path: str):
+    """A ``pyarrow.fs`` file system and the path within it, for a path or URI.
+
+    ``file:`` URIs (as Spark writes them, ``file:/x`` or ``file:///x``) map to
+    the local file system.
+    """
     import pyarrow.fs as pafs
 
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
 
 
 def _list_files(path: str) -> list[tuple[str, str, int]]:
     """(uri, file name, size) of every file at ``path``, sorted by name."""
     import pyarrow.fs as pafs
 
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.NotFound:
         raise FileNotFoundError(path)
@@ -76,7 +85,7 @@ def _list_files(path: str) -> list[tuple[str, str, int]]:
         infos = [info]
     else:
         infos = [i for i in fs.get_file_info(pafs.FileSelector(root)) if i.type == pafs.FileType.File]
-    prefix = path[: len(path) - len(root)] if "://" in path else ""
+    prefix = path[: len(path) - len(root)] if "://" in path and not path.startswith("file:") else ""
     return sorted(((prefix + i.path, i.base_name, i.size) for i in infos), key=lambda t: t[1])
 
 
@@ -139,7 +148,7 @@ class FixedRecordReader(DataSourceReader):
         length = self.record_length
         if partition.count == 0 and partition.tail_bytes == 0:
             return
-        fs, path = _filesystem(partition.uri)
+        fs, path = filesystem(partition.uri)
         per_chunk = max(1, READ_CHUNK_BYTES // length)
         with fs.open_input_file(path) as f:
             f.seek(partition.first * length)
