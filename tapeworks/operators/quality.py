@@ -163,11 +163,57 @@ def _report_row(rule: Rule, table: str, failed: Column, passed: Column) -> Colum
 
 
 def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
-    """The contract's report over ``df``: one row per rule, in contract order."""
+    """The contract's report over ``df``: one row per rule, in contract order.
+
+    When the contract's key rules share one key (the usual case), the whole
+    report is one grouping by that key, partially aggregated on the map side,
+    followed by a one-row total: row rules are counted per key group and
+    summed, so the table is scanned once and shuffled once.
+    """
     missing = sorted({c for r in contract.rules for c in r.columns} - set(df.columns))
     if missing:
         raise ValueError(f"{contract.table}: required column(s) missing: {', '.join(missing)}")
 
+    row_rules = [r for r in contract.rules if r.kind in ("row", "rate")]
+    key_sets = list(dict.fromkeys(r.columns for r in contract.rules if r.kind == "key"))
+    if len(key_sets) > 1:
+        return _report_per_key_set(df, contract)
+
+    failing = []
+    for r in row_rules:
+        c = F.col(r.columns[0])
+        failing.append(r.fails(c) if r.kind == "row" else c.isNull())
+    counts = [F.count_if(f).alias(f"__f{i}") for i, f in enumerate(failing)]
+    if key_sets:
+        grouped = df.groupBy(*key_sets[0]).agg(F.count(F.lit(1)).alias("__n"), *counts)
+        totals = grouped.agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
+            *[F.coalesce(F.sum(f"__f{i}"), F.lit(0)).alias(f"__f{i}") for i in range(len(row_rules))],
+            F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__dup_rows"),
+            F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("__surplus"),
+        )
+    else:
+        totals = df.agg(F.count(F.lit(1)).alias("__rows"), *counts)
+
+    row_index = {id(r): i for i, r in enumerate(row_rules)}
+    entries = []
+    for r in contract.rules:
+        if r.kind == "key":
+            failed = F.col("__dup_rows") if r.rule == "unique" else F.col("__surplus")
+            passed = failed == 0
+        else:
+            failed = F.col(f"__f{row_index[id(r)]}")
+            if r.kind == "rate":
+                rows = F.col("__rows")
+                passed = (rows == 0) | (failed.cast("double") / rows.cast("double") < F.lit(r.limit))
+            else:
+                passed = failed == 0
+        entries.append(_report_row(r, contract.table, failed, passed))
+    return totals.select(F.inline(F.array(*entries)))
+
+
+def _report_per_key_set(df: DataFrame, contract: Contract) -> DataFrame:
+    """Report for contracts whose key rules use several different keys."""
     order = {id(r): i for i, r in enumerate(contract.rules)}
     parts: list[DataFrame] = []
 
@@ -190,10 +236,10 @@ def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
             entries.append(F.struct(F.lit(order[id(r)]).alias("__order"), _report_row(r, contract.table, failed, passed).alias("r")))
         parts.append(totals.select(F.inline(F.array(*entries))).select("__order", "r.*"))
 
-    key_rules = [r for r in contract.rules if r.kind == "key"]
     by_key: dict[tuple[str, ...], list[Rule]] = {}
-    for r in key_rules:
-        by_key.setdefault(r.columns, []).append(r)
+    for r in contract.rules:
+        if r.kind == "key":
+            by_key.setdefault(r.columns, []).append(r)
     for cols, rules in by_key.items():
         groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
         sums = groups.agg(
@@ -211,10 +257,8 @@ def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
 
 
 def combined_report(reports: Sequence[DataFrame]) -> DataFrame:
-    """Several contracts' reports as one DataFrame, kept in the given order."""
-    tagged = [r.withColumn("__part", F.lit(i)) for i, r in enumerate(reports)]
-    merged = reduce(lambda a, b: a.unionByName(b), tagged)
-    return merged.drop("__part")
+    """Several contracts' reports as one DataFrame."""
+    return reduce(lambda a, b: a.unionByName(b), reports)
 
 
 def enforce(report: DataFrame | Sequence[Row], label: str = "") -> list[Row]:

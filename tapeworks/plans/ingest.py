@@ -39,12 +39,12 @@ class Ingested:
     census: DataFrame
     counts: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
-    frame: DataFrame | None = None
+    frames: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
-        """Drop the persisted scan frame once every output has been written."""
-        if self.frame is not None:
-            self.frame.unpersist()
+        """Drop the persisted frames once every output has been written."""
+        for frame in self.frames:
+            frame.unpersist()
 
 
 def _payload(table: str) -> str:
@@ -122,7 +122,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
 
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = inherit_keys(hierarchy_rows, production_levels(), keep=keep, block_size=block_size)
+    stamped = _persisted(inherit_keys(hierarchy_rows, production_levels(), keep=keep, block_size=block_size), persist)
 
     front = ["source_file", "record_index"]
     out = {
@@ -133,7 +133,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
             stamped, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
         ),
     }
-    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, typed)
+    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [typed, stamped])
 
 
 def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -179,14 +179,14 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     counts = _counts(typed)
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = inherit_keys(hierarchy_rows, wellbore_levels(), keep=keep, block_size=block_size)
+    stamped = _persisted(inherit_keys(hierarchy_rows, wellbore_levels(), keep=keep, block_size=block_size), persist)
     front = ["source_file", "record_index"]
     out = {
         "wells_root": _unpack(typed, "wells_root", front),
         "wells_completion": _unpack(stamped, "wells_completion", front + ["api_number"]),
         "wells_new_location": _unpack(stamped, "wells_new_location", front + ["api_number"]),
     }
-    return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, typed)
+    return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, [typed, stamped])
 
 
 def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -208,7 +208,7 @@ def ingest_lease_register(records: DataFrame, *, persist: bool = True) -> Ingest
     typed = _persisted(_typed_frame(records, LEASE_REGISTER, {}, ["p4_root"]), persist)
     counts = _counts(typed)
     out = {"p4_root": _unpack(typed, "p4_root", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, typed)
+    return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, [typed])
 
 
 def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingested:
@@ -216,4 +216,4 @@ def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingeste
     typed = _persisted(_typed_frame(records, ORGANIZATION, {}, ["p5_organizations"]), persist)
     counts = _counts(typed)
     out = {"p5_organizations": _unpack(typed, "p5_organizations", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, typed)
+    return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, [typed])

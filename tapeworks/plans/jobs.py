@@ -48,12 +48,14 @@ def lease_county(spark: SparkSession, tables_dir: str) -> DataFrame:
 def production_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every overproducing lease-month, largest cumulative overproduction first."""
     ts = TapeSet(spark, tables_dir)
+    ts.curated("oil_production", "lease_operators", "wells")
     return reports.build_production_violations(ts.oil_production, ts.lease_operators, ts.lease_county, ts.districts)
 
 
 def production_by_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time oil production per lease with district, operator and county."""
     ts = TapeSet(spark, tables_dir)
+    ts.curated("oil_production", "lease_operators", "wells")
     return reports.build_production_by_lease(ts.oil_production, ts.lease_operators, ts.lease_county, ts.districts)
 
 

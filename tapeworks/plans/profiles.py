@@ -336,6 +336,7 @@ def depth_percentiles_approx(ts: TapeSet, accuracy: int = 10000) -> DataFrame:
 
 def key_consistency(ts: TapeSet) -> DataFrame:
     """Cross-tape key figures in one row, each part a partially aggregated job."""
+    ts.curated("oil_production", "lease_operators", "wells")
     oil = decoded(ts, "wellbore_completions").where(
         (F.col("oil_code") == F.lit("O")) & F.col("api_number").isNotNull()
     )

@@ -14,12 +14,25 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE
-from tapeworks.operators.quality import enforce, quality_report
+from tapeworks.operators.quality import combined_report, enforce, quality_report
 from tapeworks.plans import contracts, curated, ingest, reports
 from tapeworks.plans.tapes import district_lookup
 from tapeworks.sources.tape_tables import read_records
 
 
+# The tapes each curated table is built from, and the contract it must pass.
+CURATED_SOURCES = {
+    "oil_production": ("production_tape",),
+    "lease_operators": ("lease_register_tape", "organization_tape"),
+    "wells": ("wellbore_tape",),
+}
+CURATED_CONTRACTS = {
+    "oil_production": contracts.OIL_PRODUCTION,
+    "lease_operators": contracts.LEASE_OPERATORS,
+    "wells": contracts.WELLS,
+}
+
+
 class TapeSet:
     """The four tapes of one delivery folder and everything derived from them."""
 
@@ -69,44 +82,66 @@ class TapeSet:
         """Decoded tables of a tape, after its raw contract's gate when gating."""
         ing = self.ingested(tape_name)
         if self.gate:
-            self._gate_raw(tape_name)
+            self.gate_raw(tape_name)
         return ing.tables if names is None else {n: ing.tables[n] for n in names}
 
     def raw_report(self, tape_name: str) -> DataFrame:
         return contracts.raw_report(self.ingested(tape_name).tables, contracts.RAW_CONTRACTS[tape_name])
 
-    def _gate_raw(self, tape_name: str) -> None:
+    def gate_raw(self, *tape_names: str) -> None:
+        """Check the raw contracts of several tapes in one job; raise on hard failures."""
         gated = self.__dict__.setdefault("_gated", set())
-        if tape_name not in gated:
-            enforce(self.raw_report(tape_name), label=tape_name)
-            gated.add(tape_name)
+        pending = [t for t in dict.fromkeys(tape_names) if t not in gated]
+        if pending:
+            enforce(combined_report([self.raw_report(t) for t in pending]), label="+".join(pending))
+            gated.update(pending)
 
     # Curated tables ----------------------------------------------------------------------------
 
-    def _gated_table(self, df: DataFrame, contract) -> DataFrame:
-        if not self.gate:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        enforce(quality_report(kept, contract), label=contract.table)
-        return kept
-
-    @cached_property
+    def _build(self, name: str) -> DataFrame:
+        if name == "oil_production":
+            raw = self.ingested("production_tape").tables
+            return curated.build_oil_production(raw["production"], raw["cycle"])
+        if name == "lease_operators":
+            p4 = self.ingested("lease_register_tape").tables["p4_root"]
+            orgs = self.ingested("organization_tape").tables["p5_organizations"]
+            return curated.build_lease_operators(p4, orgs)
+        if name == "wells":
+            raw = self.ingested("wellbore_tape").tables
+            return curated.build_wells(raw["wells_root"], raw["wells_completion"], raw["wells_new_location"])
+        raise KeyError(name)
+
+    def curated(self, *names: str) -> dict[str, DataFrame]:
+        """Build curated tables behind their gates, with as few jobs as possible.
+
+        The raw contracts of every tape involved are checked in one job, then
+        the new tables are persisted and their contracts checked in a second
+        one, so the rows checked are the rows returned.
+        """
+        built = self.__dict__.setdefault("_curated", {})
+        pending = [n for n in dict.fromkeys(names) if n not in built]
+        if pending:
+            if self.gate:
+                self.gate_raw(*[t for n in pending for t in CURATED_SOURCES[n]])
+                fresh = {n: self._build(n).persist(StorageLevel.MEMORY_AND_DISK) for n in pending}
+                reports_ = [quality_report(fresh[n], CURATED_CONTRACTS[n]) for n in pending]
+                enforce(combined_report(reports_), label="+".join(pending))
+            else:
+                fresh = {n: self._build(n) for n in pending}
+            built.update(fresh)
+        return {n: built[n] for n in names}
+
+    @property
     def oil_production(self) -> DataFrame:
-        raw = self.raw_tables("production_tape")
-        built = curated.build_oil_production(raw["production"], raw["cycle"])
-        return self._gated_table(built, contracts.OIL_PRODUCTION)
+        return self.curated("oil_production")["oil_production"]
 
-    @cached_property
+    @property
     def lease_operators(self) -> DataFrame:
-        p4 = self.raw_tables("lease_register_tape")["p4_root"]
-        orgs = self.raw_tables("organization_tape")["p5_organizations"]
-        return self._gated_table(curated.build_lease_operators(p4, orgs), contracts.LEASE_OPERATORS)
+        return self.curated("lease_operators")["lease_operators"]
 
-    @cached_property
+    @property
     def wells(self) -> DataFrame:
-        raw = self.raw_tables("wellbore_tape")
-        built = curated.build_wells(raw["wells_root"], raw["wells_completion"], raw["wells_new_location"])
-        return self._gated_table(built, contracts.WELLS)
+        return self.curated("wells")["wells"]
 
     @cached_property
     def districts(self) -> DataFrame:
@@ -120,4 +155,5 @@ class TapeSet:
 
     @cached_property
     def wells_enriched(self) -> DataFrame:
-        return reports.build_wells_enriched(self.wells, self.lease_operators, self.districts)
+        built = self.curated("wells", "lease_operators")
+        return reports.build_wells_enriched(built["wells"], built["lease_operators"], self.districts)
