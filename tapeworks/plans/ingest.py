@@ -117,7 +117,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
     and the month of the nearest preceding cycle after that lease's root.
     """
     tables = ["root", "cycle", "production", "prev_production"]
-    typed = _persisted(_typed_frame(records, PRODUCTION, _production_key_sources(), tables), persist)
+    typed = _typed_frame(records, PRODUCTION, _production_key_sources(), tables)
     counts = _counts(typed)
 
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
@@ -133,7 +133,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
             stamped, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
         ),
     }
-    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [typed, stamped])
+    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [stamped])
 
 
 def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -173,9 +173,7 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     shuffle carries about a tenth of the tape, already decoded.
     """
     tables = ["wells_root", "wells_completion", "wells_new_location"]
-    typed = _persisted(
-        _typed_frame(records, WELLBORE, {"__own_api": text_field("record", 3, 8)}, tables), persist
-    )
+    typed = _typed_frame(records, WELLBORE, {"__own_api": text_field("record", 3, 8)}, tables)
     counts = _counts(typed)
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
@@ -186,7 +184,7 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
         "wells_completion": _unpack(stamped, "wells_completion", front + ["api_number"]),
         "wells_new_location": _unpack(stamped, "wells_new_location", front + ["api_number"]),
     }
-    return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, [typed, stamped])
+    return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, [stamped])
 
 
 def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -205,15 +203,15 @@ def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOC
 
 def ingest_lease_register(records: DataFrame, *, persist: bool = True) -> Ingested:
     """Decode lease-register roots (``p4_root``); no record inherits a key."""
-    typed = _persisted(_typed_frame(records, LEASE_REGISTER, {}, ["p4_root"]), persist)
+    typed = _typed_frame(records, LEASE_REGISTER, {}, ["p4_root"])
     counts = _counts(typed)
     out = {"p4_root": _unpack(typed, "p4_root", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, [typed])
+    return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, [])
 
 
 def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingested:
     """Decode operator organizations (``p5_organizations``) from ``A `` records."""
-    typed = _persisted(_typed_frame(records, ORGANIZATION, {}, ["p5_organizations"]), persist)
+    typed = _typed_frame(records, ORGANIZATION, {}, ["p5_organizations"])
     counts = _counts(typed)
     out = {"p5_organizations": _unpack(typed, "p5_organizations", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, [typed])
+    return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, [])
