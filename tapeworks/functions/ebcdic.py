@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 _LATIN1 = bytes(range(1, 256)).decode("latin-1")
 _CP037 = bytes(range(1, 256)).decode("cp037")
 
-# Number of hex digits in a packed decimal of n bytes is 2n: 2n - 1 digits and
-# a trailing sign nibble.
-_NEGATIVE_PACKED_SIGNS = ("D", "B")
 
 
 def _as_column(c: Column | str) -> Column:
@@ -46,34 +43,43 @@ def text_field(record: Column | str, position: int, length: int) -> Column:
     return ebcdic_to_text(field_bytes(record, position, length))
 
 
-def packed_field(record: Column | str, position: int, length: int = 5) -> Column:
-    """A signed packed decimal (COMP-3) field as BIGINT.
+def packed_sql(record: str, position: int, length: int = 5) -> str:
+    """Spark SQL for a signed packed decimal (COMP-3) field, as BIGINT.
 
     Each byte holds two decimal digits, the last nibble is the sign: ``D`` or
     ``B`` make the value negative, any other nibble leaves it positive. The
     sign nibble is not otherwise checked, so five EBCDIC spaces (``40`` bytes)
     read as 404040404. A digit nibble above 9 makes the value unknown (null).
     """
-    hexed = F.hex(field_bytes(record, position, length))
-    digits = F.substring(hexed, 1, 2 * length - 1)
-    sign = F.substring(hexed, 2 * length, 1)
-    magnitude = digits.try_cast("bigint")
-    return F.when(sign.isin(*_NEGATIVE_PACKED_SIGNS), -magnitude).otherwise(magnitude)
+    hexed = f"hex(substring({record}, {position}, {length}))"
+    magnitude = f"try_cast(substring({hexed}, 1, {2 * length - 1}) AS BIGINT)"
+    sign = f"substring({hexed}, {2 * length}, 1)"
+    return f"(CASE WHEN {sign} IN ('D', 'B') THEN 0 - {magnitude} ELSE {magnitude} END)"
 
 
-def zoned_field(record: Column | str, position: int, length: int, scale: int = 0) -> Column:
-    """A signed zoned decimal field, ``scale`` digits after the implied point.
+def zoned_sql(record: str, position: int, length: int, scale: int = 0) -> str:
+    """Spark SQL for a signed zoned decimal field, ``scale`` digits after the point.
 
     The low nibble of every byte is a digit; the high nibble of the last byte
     is the sign, where only ``D`` is negative (``C``, ``F`` and ``B`` are
     positive). Other high nibbles are ignored, so EBCDIC spaces read as 0. A
     digit nibble above 9 gives null. Scale 0 gives BIGINT, otherwise DOUBLE.
     """
-    hexed = F.hex(field_bytes(record, position, length))
-    digits = F.regexp_replace(hexed, r"(?s).(.)", "$1").try_cast("bigint")
-    negative = F.substring(hexed, 2 * length - 1, 1) == F.lit("D")
-    value = digits if scale == 0 else digits.cast("double") / F.lit(float(10**scale))
-    return F.when(negative, F.lit(0) - value).otherwise(value)
+    hexed = f"hex(substring({record}, {position}, {length}))"
+    digits = f"try_cast(regexp_replace({hexed}, '(?s).(.)', '$1') AS BIGINT)"
+    value = digits if scale == 0 else f"(CAST({digits} AS DOUBLE) / {float(10**scale)!r}D)"
+    zero = "0" if scale == 0 else "0.0D"
+    return f"(CASE WHEN substring({hexed}, {2 * length - 1}, 1) = 'D' THEN {zero} - {value} ELSE {value} END)"
+
+
+def packed_field(record: str, position: int, length: int = 5) -> Column:
+    """A packed decimal field of the named binary column, as a Column (see :func:`packed_sql`)."""
+    return F.expr(packed_sql(record, position, length))
+
+
+def zoned_field(record: str, position: int, length: int, scale: int = 0) -> Column:
+    """A zoned decimal field of the named binary column, as a Column (see :func:`zoned_sql`)."""
+    return F.expr(zoned_sql(record, position, length, scale))
 
 
 def record_type(record: Column | str, length: int = 2) -> Column:

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeworks.functions.ebcdic import packed_field, record_type, text_field, zoned_field
+from tapeworks.functions.ebcdic import ebcdic_to_text, packed_sql, record_type, zoned_sql
 
 TEXT = "text"
+# Name of the column holding a record decoded as text, from which text fields are cut.
+TEXT_COLUMN = "__record_text"
 PACKED = "packed"
 ZONED = "zoned"
 
@@ -49,18 +51,26 @@ class Field:
             return T.LongType()
         return T.DoubleType()
 
-    def expression(self, record: Column) -> Column:
+    def sql(self, record: str = "record", text: str = TEXT_COLUMN) -> str:
+        """Spark SQL decoding this field from the binary ``record`` column.
+
+        Text fields are cut from ``text``, the record already decoded as
+        EBCDIC text (one character per byte, so positions carry over).
+        """
         if self.kind == TEXT:
-            value = text_field(record, self.position, self.length)
-        elif self.kind == PACKED:
-            value = packed_field(record, self.position, self.length)
-        elif self.kind == ZONED:
-            value = zoned_field(record, self.position, self.length, self.scale)
-        else:
-            raise ValueError(f"unknown field kind {self.kind!r} for {self.name}")
-        if self.finish is not None:
-            value = self.finish(value)
-        return value.cast(self.spark_type()).alias(self.name)
+            return f"substring({text}, {self.position}, {self.length})"
+        if self.kind == PACKED:
+            return f"CAST({packed_sql(record, self.position, self.length)} AS BIGINT)"
+        if self.kind == ZONED:
+            return f"CAST({zoned_sql(record, self.position, self.length, self.scale)} AS {self.spark_type().simpleString().upper()})"
+        raise ValueError(f"unknown field kind {self.kind!r} for {self.name}")
+
+    def finished(self, value: Column) -> Column:
+        return (self.finish(value) if self.finish is not None else value).cast(self.spark_type()).alias(self.name)
+
+    @property
+    def end(self) -> int:
+        return self.position + self.length - 1
 
 
 @dataclass(frozen=True)
@@ -77,9 +87,19 @@ class Layout:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.spark_type(), True) for f in self.fields])
 
-    def columns(self, record: Column | str = "record") -> list[Column]:
-        rec = F.col(record) if isinstance(record, str) else record
-        return [f.expression(rec) for f in self.fields]
+    @property
+    def text_end(self) -> int:
+        """Last byte position any text field of this layout reads."""
+        return max([f.end for f in self.fields if f.kind == TEXT], default=0)
+
+    def struct_sql(self, record: str = "record", text: str = TEXT_COLUMN) -> str:
+        """``named_struct`` SQL holding every field, decoded; finishing is applied on unpacking."""
+        parts = ", ".join(f"'{f.name}', {f.sql(record, text)}" for f in self.fields)
+        return f"named_struct({parts})"
+
+    def unpacked(self, struct_column: str) -> list[Column]:
+        """The fields of a decoded struct column, finished and typed, in layout order."""
+        return [f.finished(F.col(f"{struct_column}.{f.name}")) for f in self.fields]
 
 
 @dataclass(frozen=True)
@@ -112,20 +132,31 @@ def is_complete(record_length: int, record: Column | str = "record") -> Column:
     return F.length(rec) == F.lit(record_length)
 
 
+def with_record_text(records: DataFrame, upto: int, when: Column | None = None) -> DataFrame:
+    """Add the record's first ``upto`` bytes decoded as EBCDIC text, once per row.
+
+    With ``when``, only rows where it holds are decoded (others get null), so
+    record types that no layout reads cost nothing.
+    """
+    text = ebcdic_to_text(F.substring(F.col("record"), 1, max(upto, 1)))
+    return records.withColumn(TEXT_COLUMN, text if when is None else F.when(when, text))
+
+
 def decode_records(
     records: DataFrame,
     tape: Tape,
     table: str,
     keep: Sequence[str] = ("source_file", "record_index"),
-    type_column: str | None = None,
 ) -> DataFrame:
     """Rows of one record type decoded with that type's layout.
 
     Only complete records of the layout's type key are decoded; the filter and
-    the decode expressions form one narrow projection over the scan. ``keep``
-    names the input columns carried in front of the decoded fields.
+    the decode expressions form one narrow projection over the scan.
     """
     layout = tape.layouts[table]
-    key = F.col(type_column) if type_column else record_type("record", tape.key_length)
+    key = record_type("record", tape.key_length)
     selected = records.where((key == F.lit(layout.key)) & is_complete(tape.record_length))
-    return selected.select(*[F.col(c) for c in keep], *layout.columns("record"))
+    decoded = with_record_text(selected, layout.text_end).select(
+        *[F.col(c) for c in keep], F.expr(layout.struct_sql()).alias("__decoded")
+    )
+    return decoded.select(*[F.col(c) for c in keep], *layout.unpacked("__decoded"))

@@ -199,17 +199,19 @@ def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
     entries = []
     for r in contract.rules:
         if r.kind == "key":
-            failed = F.col("__dup_rows") if r.rule == "unique" else F.col("__surplus")
-            passed = failed == 0
+            failed = "__dup_rows" if r.rule == "unique" else "__surplus"
+            passed = f"({failed} = 0)"
         else:
-            failed = F.col(f"__f{row_index[id(r)]}")
+            failed = f"__f{row_index[id(r)]}"
             if r.kind == "rate":
-                rows = F.col("__rows")
-                passed = (rows == 0) | (failed.cast("double") / rows.cast("double") < F.lit(r.limit))
+                passed = f"(__rows = 0 OR CAST({failed} AS DOUBLE) / CAST(__rows AS DOUBLE) < {float(r.limit)!r}D)"
             else:
-                passed = failed == 0
-        entries.append(_report_row(r, contract.table, failed, passed))
-    return totals.select(F.inline(F.array(*entries)))
+                passed = f"({failed} = 0)"
+        entries.append(
+            f"'{contract.table}', '{r.rule}', '{r.column_name}', '{r.severity}', CAST({failed} AS BIGINT), {passed}"
+        )
+    stack = f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, rule, column_name, severity, failed_rows, passed)"
+    return totals.selectExpr(stack)
 
 
 def _report_per_key_set(df: DataFrame, contract: Contract) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.ebcdic import record_type, text_field
 from tapeworks.operators.census import census_from_counts
 from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE, Level, inherit_keys
-from tapeworks.operators.layouts import Tape, is_complete
+from tapeworks.operators.layouts import Tape, with_record_text
 from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, PRODUCTION, WELLBORE
 
 PRODUCTION_LEASE_ONLY_TYPES = ("22", "23", "24")
@@ -52,21 +52,30 @@ def _payload(table: str) -> str:
 
 
 def _typed_frame(records: DataFrame, tape: Tape, extra: dict[str, Column], tables: list[str]) -> DataFrame:
-    """The narrow per-record frame every output of a tape is derived from."""
+    """The narrow per-record frame every output of a tape is derived from.
+
+    Rows of the decoded types are turned into text once (up to the last text
+    byte any layout reads); each output table's fields then form one
+    ``named_struct`` payload, null on rows of other types and on cut-short
+    records.
+    """
+    layouts = [tape.layouts[t] for t in tables]
     rtype = record_type("record", tape.key_length)
-    complete = is_complete(tape.record_length)
-    payloads = []
-    for table in tables:
-        layout = tape.layouts[table]
-        payloads.append(
-            F.when((rtype == F.lit(layout.key)) & complete, F.struct(*layout.columns("record"))).alias(
-                _payload(table)
-            )
+    needed = sorted({layout.key for layout in layouts})
+    upto = max([tape.key_length] + [layout.text_end for layout in layouts])
+    typed = records.select("source_file", "record_index", "record", rtype.alias("record_type"))
+    typed = with_record_text(typed, upto, F.col("record_type").isin(*needed) if needed else F.lit(False))
+    complete = f"length(record) = {tape.record_length}"
+    payloads = [
+        F.expr(f"CASE WHEN record_type = '{layout.key}' AND {complete} THEN {layout.struct_sql()} END").alias(
+            _payload(table)
         )
-    return records.select(
+        for table, layout in zip(tables, layouts)
+    ]
+    return typed.select(
         "source_file",
         "record_index",
-        rtype.alias("record_type"),
+        "record_type",
         *[expr.alias(name) for name, expr in extra.items()],
         *payloads,
     )
@@ -80,10 +89,10 @@ def _counts(typed: DataFrame) -> DataFrame:
     return typed.groupBy("source_file", F.col("record_type").alias("key")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def _unpack(df: DataFrame, table: str, front: list[str]) -> DataFrame:
-    """Rows that carry the table's payload, with its fields expanded."""
+def _unpack(df: DataFrame, tape: Tape, table: str, front: list[str]) -> DataFrame:
+    """Rows that carry the table's payload, with its fields expanded and finished."""
     payload = _payload(table)
-    return df.where(F.col(payload).isNotNull()).select(*front, f"{payload}.*")
+    return df.where(F.col(payload).isNotNull()).select(*front, *tape.layouts[table].unpacked(payload))
 
 
 # Production tape -------------------------------------------------------------------------------
@@ -126,11 +135,11 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
 
     front = ["source_file", "record_index"]
     out = {
-        "root": _unpack(typed, "root", front),
-        "cycle": _unpack(stamped, "cycle", front + ["district_code", "lease_nbr"]),
-        "production": _unpack(stamped, "production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]),
+        "root": _unpack(typed, PRODUCTION, "root", front),
+        "cycle": _unpack(stamped, PRODUCTION, "cycle", front + ["district_code", "lease_nbr"]),
+        "production": _unpack(stamped, PRODUCTION, "production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]),
         "prev_production": _unpack(
-            stamped, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
+            stamped, PRODUCTION, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
         ),
     }
     return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [stamped])
@@ -180,9 +189,9 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     stamped = _persisted(inherit_keys(hierarchy_rows, wellbore_levels(), keep=keep, block_size=block_size), persist)
     front = ["source_file", "record_index"]
     out = {
-        "wells_root": _unpack(typed, "wells_root", front),
-        "wells_completion": _unpack(stamped, "wells_completion", front + ["api_number"]),
-        "wells_new_location": _unpack(stamped, "wells_new_location", front + ["api_number"]),
+        "wells_root": _unpack(typed, WELLBORE, "wells_root", front),
+        "wells_completion": _unpack(stamped, WELLBORE, "wells_completion", front + ["api_number"]),
+        "wells_new_location": _unpack(stamped, WELLBORE, "wells_new_location", front + ["api_number"]),
     }
     return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, [stamped])
 
@@ -205,7 +214,7 @@ def ingest_lease_register(records: DataFrame, *, persist: bool = True) -> Ingest
     """Decode lease-register roots (``p4_root``); no record inherits a key."""
     typed = _typed_frame(records, LEASE_REGISTER, {}, ["p4_root"])
     counts = _counts(typed)
-    out = {"p4_root": _unpack(typed, "p4_root", ["source_file", "record_index"])}
+    out = {"p4_root": _unpack(typed, LEASE_REGISTER, "p4_root", ["source_file", "record_index"])}
     return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, [])
 
 
@@ -213,5 +222,5 @@ def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingeste
     """Decode operator organizations (``p5_organizations``) from ``A `` records."""
     typed = _typed_frame(records, ORGANIZATION, {}, ["p5_organizations"])
     counts = _counts(typed)
-    out = {"p5_organizations": _unpack(typed, "p5_organizations", ["source_file", "record_index"])}
+    out = {"p5_organizations": _unpack(typed, ORGANIZATION, "p5_organizations", ["source_file", "record_index"])}
     return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, [])

@@ -8,7 +8,7 @@ from tapeworks.functions.ebcdic import ebcdic_to_text, packed_field, text_field,
 
 def _one(spark, raw: bytes, expr):
     df = spark.createDataFrame([(bytearray(raw),)], "b binary")
-    return df.select(expr(F.col("b")).alias("v")).first()["v"]
+    return df.select(expr("b").alias("v")).first()["v"]
 
 
 @pytest.mark.parametrize(
@@ -22,7 +22,7 @@ def test_text_vectors(spark, hexed, expected):
 
 def test_every_byte_matches_python_codec(spark):
     raw = bytes(range(256))
-    assert _one(spark, raw, ebcdic_to_text) == raw.decode("cp037")
+    assert _one(spark, raw, lambda b: ebcdic_to_text(F.col(b))) == raw.decode("cp037")
 
 
 @pytest.mark.parametrize(
