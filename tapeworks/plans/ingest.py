@@ -40,6 +40,7 @@ class Ingested:
     counts: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     frames: list[DataFrame] = field(default_factory=list)
+    derived: dict[str, DataFrame] = field(default_factory=dict)
 
     def release(self) -> None:
         """Drop the persisted frames once every output has been written."""
@@ -98,16 +99,29 @@ def _unpack(df: DataFrame, tape: Tape, table: str, front: list[str]) -> DataFram
 # Production tape -------------------------------------------------------------------------------
 
 
-def production_levels() -> list[Level]:
-    """Lease (type 01) over reporting month (type 02); a new lease clears the month."""
+CYCLE_CARRIED = ("oil_allowable_cycle_bbls", "present_oil_status_bbl")
+
+
+def production_levels(carry_cycle: bool = False) -> list[Level]:
+    """Lease (type 01) over reporting month (type 02); a new lease clears the month.
+
+    With ``carry_cycle``, the month level also hands down the cycle's
+    allowable and status, and whether the cycle record was decoded, so a
+    report can be paired with its own cycle without a join.
+    """
     rtype = F.col("record_type")
+    month = {"rpt_cycle_key_yymm": F.col("__own_month")}
+    if carry_cycle:
+        month["__cycle_decoded"] = F.col(_payload("cycle")).isNotNull()
+        for name in CYCLE_CARRIED:
+            month[f"__cycle_{name}"] = F.col(f"{_payload('cycle')}.{name}")
     return [
         Level(
             "lease",
             rtype == F.lit("01"),
             {"district_code": F.col("__own_district"), "lease_nbr": F.col("__own_lease")},
         ),
-        Level("month", rtype == F.lit("02"), {"rpt_cycle_key_yymm": F.col("__own_month")}),
+        Level("month", rtype == F.lit("02"), month),
     ]
 
 
@@ -131,9 +145,23 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
 
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = _persisted(inherit_keys(hierarchy_rows, production_levels(), keep=keep, block_size=block_size), persist)
+    stamped = _persisted(
+        inherit_keys(hierarchy_rows, production_levels(carry_cycle=True), keep=keep, block_size=block_size), persist
+    )
 
     front = ["source_file", "record_index"]
+    month_keys = ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
+    paired = stamped.where(
+        F.col(_payload("production")).isNotNull()
+        & F.col("__cycle_decoded")
+        & F.col("district_code").isNotNull()
+        & F.col("lease_nbr").isNotNull()
+        & F.col("rpt_cycle_key_yymm").isNotNull()
+    ).select(
+        *month_keys,
+        *PRODUCTION.layouts["production"].unpacked(_payload("production")),
+        *[F.col(f"__cycle_{name}").alias(name) for name in CYCLE_CARRIED],
+    )
     out = {
         "root": _unpack(typed, PRODUCTION, "root", front),
         "cycle": _unpack(stamped, PRODUCTION, "cycle", front + ["district_code", "lease_nbr"]),
@@ -142,7 +170,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
             stamped, PRODUCTION, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
         ),
     }
-    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [stamped])
+    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [stamped], {"paired": paired})
 
 
 def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

@@ -100,8 +100,13 @@ class TapeSet:
 
     def _build(self, name: str) -> DataFrame:
         if name == "oil_production":
-            raw = self.ingested("production_tape").tables
-            return curated.build_oil_production(raw["production"], raw["cycle"])
+            ing = self.ingested("production_tape")
+            if self.gate:
+                # After the raw gate, (district, lease, month) is unique among
+                # cycles, so a report's own cycle in file order is the one the
+                # equi-join would find: pair by position and skip the join.
+                return curated.oil_production_rows(ing.derived["paired"])
+            return curated.build_oil_production(ing.tables["production"], ing.tables["cycle"])
         if name == "lease_operators":
             p4 = self.ingested("lease_register_tape").tables["p4_root"]
             orgs = self.ingested("organization_tape").tables["p5_organizations"]

@@ -125,3 +125,15 @@ def test_block_size_does_not_change_real_tapes(spark, sf001, block_size):
         whole = stamp(records, block_size=1 << 30)
         assert small.exceptAll(whole).count() == 0
         assert whole.exceptAll(small).count() == 0
+
+
+def test_positional_pairing_equals_join(spark):
+    from tapeworks.plans.curated import build_oil_production, oil_production_rows
+
+    # Made-up tape: a cycle cut short (not decoded) whose report must be dropped.
+    tape = _tape() + [_root("03", "000003"), _cycle("2405")[:60], _report(5)]
+    ing = ingest_production(records_frame(spark, tape), block_size=3)
+    joined = build_oil_production(ing.tables["production"], ing.tables["cycle"])
+    positional = oil_production_rows(ing.derived["paired"])
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, positional.collect()), key=str)
+    assert positional.count() == 3
