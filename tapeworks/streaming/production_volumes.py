@@ -9,8 +9,9 @@ the folder and hands every micro-batch to :class:`VolumeUpserter`, which
    volumes that fail a hard rule (they are listed in the ``rejected`` log),
 3. shapes the accepted volumes as ``oil_production`` rows, keeping per
    (district, lease, month) the row of the latest volume by name, and
-4. writes the new state: old rows whose key is not in the batch, plus the
-   batch's rows.
+4. rewrites only the report months the batch touches: old rows of those
+   months whose key is not in the batch, plus the batch's rows, so the cost
+   of a volume follows the volume, not the whole history.
 
 Exactly-once: the stream's checkpoint records which files each batch read,
 and every batch commits by creating ``commits/<batch id>`` exclusively after
@@ -61,16 +62,22 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("state", T.StringType()),
         T.StructField("accepted", T.ArrayType(T.StringType())),
         T.StructField("rejected", T.StringType()),
+        T.StructField("months", T.StringType()),
     ]
 )
 
+MONTH_PARTITION = "__month"
+
 
 class StateStore:
     """Versioned state folders plus a commit log, both written with Spark.
 
-    A commit is a one-row JSON table at ``commits/<batch id>``, written with
-    mode ``errorifexists`` after the batch's state folder is complete. The
-    newest commit names the current state.
+    The state is kept per report month: a batch rewrites only the months its
+    rows touch, into a new folder partitioned by month, and its commit maps
+    every month to the folder holding that month's current rows. A commit is
+    a one-row JSON table at ``commits/<batch id>``, written with mode
+    ``errorifexists`` after the batch's folder is complete; the newest commit
+    names the current state.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -99,10 +106,23 @@ class StateStore:
         if not commits:
             return None
         last = commits[-1]
-        return {"state": last["state"], "accepted": list(last["accepted"] or []), "rejected": json.loads(last["rejected"] or "[]")}
+        return {
+            "state": last["state"],
+            "accepted": list(last["accepted"] or []),
+            "rejected": json.loads(last["rejected"] or "[]"),
+            "months": json.loads(last["months"] or "{}"),
+        }
 
     def commit(self, batch_id: int, record: dict) -> None:
-        row = [(batch_id, record["state"], record["accepted"], json.dumps(record["rejected"]))]
+        row = [
+            (
+                batch_id,
+                record["state"],
+                record["accepted"],
+                json.dumps(record["rejected"]),
+                json.dumps(record["months"]),
+            )
+        ]
         (
             self.spark.createDataFrame(row, COMMIT_SCHEMA)
             .coalesce(1)
@@ -113,11 +133,14 @@ class StateStore:
     def new_folder(self, batch_id: int) -> str:
         return f"{self.root}/state/{batch_id:020d}-{uuid.uuid4().hex[:8]}"
 
-    def state(self) -> DataFrame:
+    def state(self, months: list[str] | None = None) -> DataFrame:
+        """Current rows, optionally only those of the given months (as ``YYYY-MM-DD``)."""
         latest = self.latest()
-        if latest is None:
+        manifest = {} if latest is None else latest["months"]
+        paths = [path for month, path in sorted(manifest.items()) if months is None or month in months]
+        if not paths:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(latest["state"])
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
     def rejected(self) -> list[dict]:
         latest = self.latest()
@@ -135,8 +158,7 @@ class VolumeUpserter:
         if self.store.committed(batch_id):
             logger.info("batch %s already applied", batch_id)
             return
-        spark = batch.sparkSession
-        previous = self.store.latest() or {"rejected": []}
+        previous = self.store.latest() or {"rejected": [], "months": {}}
         kwargs = {} if self.block_size is None else {"block_size": self.block_size}
         ing = ingest_production(batch, **kwargs)
         volumes = sorted(r[0] for r in batch.select("source_file").distinct().collect())
@@ -150,7 +172,8 @@ class VolumeUpserter:
                 logger.warning("volume %s set aside: %s", volume, exc)
                 rejected.append({"source_file": volume, "batch": batch_id, "reason": str(exc)})
 
-        state = self.store.state()
+        months = dict(previous.get("months", {}))
+        folder = self.store.new_folder(batch_id)
         if accepted:
             production = ing.tables["production"].where(F.col("source_file").isin(*accepted))
             cycle = ing.tables["cycle"].where(F.col("source_file").isin(*accepted))
@@ -158,12 +181,21 @@ class VolumeUpserter:
             paired = production.alias("p").join(cycle.alias("c"), [*keys, "source_file"], "inner")
             latest_first = Window.partitionBy(*keys).orderBy(F.desc("source_file"))
             newest = paired.withColumn("__rank", F.row_number().over(latest_first)).where(F.col("__rank") == 1)
-            rows = curated.oil_production_rows(newest)
-            state = state.join(rows.select(*KEYS), KEYS, "left_anti").unionByName(rows)
-
-        folder = self.store.new_folder(batch_id)
-        state.write.mode("errorifexists").parquet(folder)
-        self.store.commit(batch_id, {"state": folder, "accepted": accepted, "rejected": rejected})
+            rows = curated.oil_production_rows(newest).persist()
+            touched = sorted(str(r[0]) for r in rows.select("report_month").distinct().collect())
+            if touched:
+                kept = self.store.state(touched).join(rows.select(*KEYS), KEYS, "left_anti")
+                changed = kept.unionByName(rows)
+                (
+                    changed.withColumn(MONTH_PARTITION, F.date_format("report_month", "yyyy-MM-dd"))
+                    .write.mode("errorifexists")
+                    .partitionBy(MONTH_PARTITION)
+                    .parquet(folder)
+                )
+                months.update({m: f"{folder}/{MONTH_PARTITION}={m}" for m in touched})
+            rows.unpersist()
+        record = {"state": folder, "accepted": accepted, "rejected": rejected, "months": months}
+        self.store.commit(batch_id, record)
         ing.release()
 
 
