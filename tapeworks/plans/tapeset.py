@@ -117,20 +117,28 @@ class TapeSet:
         raise KeyError(name)
 
     def curated(self, *names: str) -> dict[str, DataFrame]:
-        """Build curated tables behind their gates, with as few jobs as possible.
+        """Build curated tables behind their gates, in a single checking job.
 
-        The raw contracts of every tape involved are checked in one job, then
-        the new tables are persisted and their contracts checked in a second
-        one, so the rows checked are the rows returned.
+        The new tables are persisted, and one job computes both the raw
+        contracts of every tape involved and the tables' own contracts. Raw
+        failures are raised first, as if the raw gate had run on its own;
+        then the tables' hard failures. The rows checked are the rows
+        returned.
         """
         built = self.__dict__.setdefault("_curated", {})
         pending = [n for n in dict.fromkeys(names) if n not in built]
         if pending:
             if self.gate:
-                self.gate_raw(*[t for n in pending for t in CURATED_SOURCES[n]])
+                gated = self.__dict__.setdefault("_gated", set())
+                tapes = [t for t in dict.fromkeys(t for n in pending for t in CURATED_SOURCES[n]) if t not in gated]
                 fresh = {n: self._build(n).persist(StorageLevel.MEMORY_AND_DISK) for n in pending}
-                reports_ = [quality_report(fresh[n], CURATED_CONTRACTS[n]) for n in pending]
-                enforce(combined_report(reports_), label="+".join(pending))
+                parts = [self.raw_report(t) for t in tapes]
+                parts += [quality_report(fresh[n], CURATED_CONTRACTS[n]) for n in pending]
+                rows = combined_report(parts).collect()
+                raw_names = {c.table for t in tapes for c in contracts.RAW_CONTRACTS[t]}
+                enforce([r for r in rows if r["table_name"] in raw_names], label="+".join(tapes))
+                gated.update(tapes)
+                enforce([r for r in rows if r["table_name"] not in raw_names], label="+".join(pending))
             else:
                 fresh = {n: self._build(n) for n in pending}
             built.update(fresh)
