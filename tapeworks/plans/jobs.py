@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.operators.quality import REPORT_SCHEMA, combined_report, enforce, quality_report
+from tapeworks.operators import quality
 from tapeworks.plans import contracts, ingest, profiles, refresh, reports
 from tapeworks.plans.tapeset import TapeSet
 from tapeworks.session import fresh_folder
@@ -238,8 +238,8 @@ def refresh_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _enforced(spark: SparkSession, report: DataFrame, label: str) -> DataFrame:
-    rows = enforce(report, label=label)
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    rows = quality.enforce(report, label=label)
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
 def _raw_validation(spark: SparkSession, tables_dir: str, tape_name: str) -> DataFrame:
@@ -269,7 +269,7 @@ def _curated_validation(spark: SparkSession, tables_dir: str, name: str, contrac
     for tape in raw_gate[name]:
         ts.raw_tables(tape)
     built = getattr(TapeSet(spark, tables_dir, gate=False), name)
-    return _enforced(spark, quality_report(built, contract), name)
+    return _enforced(spark, quality.quality_report(built, contract), name)
 
 
 def validate_oil_production(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,16 +284,16 @@ def validate_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _curated_validation(spark, tables_dir, "wells", contracts.WELLS)
 
 
-def quality_report_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eleven contracts in one report, without stopping on hard failures."""
     ts = TapeSet(spark, tables_dir, gate=False)
     parts = [ts.raw_report(t) for t in contracts.RAW_CONTRACTS]
     parts += [
-        quality_report(ts.oil_production, contracts.OIL_PRODUCTION),
-        quality_report(ts.lease_operators, contracts.LEASE_OPERATORS),
-        quality_report(ts.wells, contracts.WELLS),
+        quality.quality_report(ts.oil_production, contracts.OIL_PRODUCTION),
+        quality.quality_report(ts.lease_operators, contracts.LEASE_OPERATORS),
+        quality.quality_report(ts.wells, contracts.WELLS),
     ]
-    return combined_report(parts)
+    return quality.combined_report(parts)
 
 
 # Profiles ------------------------------------------------------------------------------------------
