@@ -6,7 +6,9 @@ from compare import differences
 from tapeworks.plans import jobs
 from tapeworks.plans.oracle import oracle_queries
 
-QUERIES = sorted(oracle_queries())
+# Jobs whose input is prepared outside the library (flat files, published copies,
+# arriving volumes) are compared by the entry-point checks instead.
+QUERIES = sorted(name for name in oracle_queries() if callable(getattr(jobs, name, None)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -19,3 +21,19 @@ def test_job_matches_reference_sql(spark, sf001, name):
 def test_odd_tables(spark, data_root, name):
     folder = f"{data_root}/odd"
     assert differences(getattr(jobs, name)(spark, folder), oracle_queries()[name], folder) == []
+
+
+def test_approximate_percentiles_within_rank_error(spark, sf001):
+    from tapeworks.plans.profiles import PERCENTILE_COLUMNS, PERCENTILES, _depth_values
+    from tapeworks.plans.tapeset import TapeSet
+
+    depths = sorted(r.depth for r in _depth_values(TapeSet(spark, sf001, gate=False)).collect())
+    n = len(depths)
+    row = jobs.depth_percentiles_approx(spark, sf001).first()
+    assert row.depth_rows == n and row.above_40000 == sum(1 for d in depths if d > 40000)
+    for p, name in zip(PERCENTILES, PERCENTILE_COLUMNS):
+        value = row[name]
+        assert value in depths
+        below = sum(1 for d in depths if d < value)
+        at_or_below = sum(1 for d in depths if d <= value)
+        assert below <= p * n + 0.001 * n and at_or_below >= p * n - 0.001 * n
