@@ -17,25 +17,29 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _stack(columns: Sequence[str], rows: Sequence[Sequence[str]]) -> str:
+    """A ``stack`` SQL expression turning one wide row into ``len(rows)`` rows."""
+    body = ", ".join(", ".join(r) for r in rows)
+    return f"stack({len(rows)}, {body}) AS ({', '.join(columns)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column_nulls(df: DataFrame, table_name: str, data_types: Mapping[str, str] | None = None) -> DataFrame:
-    """``table_name, column_name, data_type, rows, nulls`` for every column of ``df``."""
+    """``table_name, column_name, data_type, rows, nulls`` for every column of ``df``.
+
+    One aggregation over the table, unpivoted with ``stack``.
+    """
     types = dict(data_types or {f.name: f.dataType.simpleString() for f in df.schema.fields})
     cols = list(types)
     totals = df.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)],
     )
-    entries = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("data_type"),
-            F.col("__rows").alias("rows"),
-            F.col(f"__n{i}").alias("nulls"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return totals.select(F.inline(F.array(*entries)))
+    rows = [(_quoted(table_name), _quoted(c), _quoted(types[c]), "__rows", f"__n{i}") for i, c in enumerate(cols)]
+    return totals.selectExpr(_stack(["table_name", "column_name", "data_type", "rows", "nulls"], rows))
 
 
 def value_range(df: DataFrame, table_name: str, column_name: str, value: Column) -> DataFrame:
@@ -76,16 +80,8 @@ def invalid_counts(df: DataFrame, table_name: str, checks: Mapping[str, Column])
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(~F.coalesce(checks[c], F.lit(False))).alias(f"__i{i}") for i, c in enumerate(names)],
     )
-    entries = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.col("__rows").alias("rows"),
-            F.col(f"__i{i}").alias("invalid_rows"),
-        )
-        for i, c in enumerate(names)
-    ]
-    return totals.select(F.inline(F.array(*entries)))
+    rows = [(_quoted(table_name), _quoted(c), "__rows", f"__i{i}") for i, c in enumerate(names)]
+    return totals.selectExpr(_stack(["table_name", "column_name", "rows", "invalid_rows"], rows))
 
 
 def placeholder_share(df: DataFrame, check_name: str, table_name: str, matches: Column) -> DataFrame:
