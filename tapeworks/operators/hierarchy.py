@@ -10,9 +10,10 @@ the work is cut into blocks of ``block_size`` consecutive records:
    that open a parent at that level, ``struct(position, null keys)`` on rows
    that open a parent at a higher level (a new lease ends the current month),
    and null elsewhere.
-2. A small aggregate keeps, per (file, block), the last marker of each level;
-   a window over that summary (one row per block) yields, for each block, the
-   last marker of all earlier blocks of the same file: the carry-in.
+2. A small aggregate keeps, per (file, block), the last marker of each level
+   (over opener rows only); joined to the list of all blocks, a window over
+   that summary (one row per block) yields, for each block, the last marker
+   of all earlier blocks of the same file: the carry-in.
 3. The carry-in rows are unioned in front of their block, and a running
    ``last(marker, ignorenulls)`` window partitioned by (file, block) stamps
    every row.
@@ -63,6 +64,7 @@ def inherit_keys(
     index_col: str = "record_index",
     block_size: int = DEFAULT_BLOCK_SIZE,
     keep: Sequence[str] | None = None,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Add every level's keys to every row, inherited from the nearest opener.
 
@@ -72,6 +74,10 @@ def inherit_keys(
     The key columns are appended after the ``keep`` columns (by default every
     input column not named like a key). Columns left out of ``keep`` are not
     carried through the shuffle.
+
+    ``positions`` may name a cheaper frame holding the file and index columns
+    of (at least) every row of ``df``, such as the unfiltered record table
+    reduced to those two columns; the list of blocks is then read from it.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
@@ -100,8 +106,18 @@ def inherit_keys(
     data = marked.withColumn(_SEQ, F.lit(1))
 
     # Carry-in: per (file, block) the last marker of each level, then the last
-    # one over all earlier blocks of the file. One row per block.
-    summary = marked.groupBy(file_col, _BLOCK).agg(*[F.max(m).alias(m) for m in markers])
+    # one over all earlier blocks of the file. One row per block. The maximum
+    # of a struct is a sort-based aggregate, so it runs over opener rows only;
+    # a hash aggregate lists every block, openers or not.
+    any_marker = F.lit(False)
+    for m in markers:
+        any_marker = any_marker | F.col(m).isNotNull()
+    last_openers = marked.where(any_marker).groupBy(file_col, _BLOCK).agg(*[F.max(m).alias(m) for m in markers])
+    listed = marked if positions is None else positions.select(
+        file_col, F.floor(F.col(index_col) / F.lit(block_size)).cast("long").alias(_BLOCK)
+    )
+    blocks = listed.groupBy(file_col, _BLOCK).agg(F.count(F.lit(1)).alias("__rows"))
+    summary = blocks.join(last_openers, [file_col, _BLOCK], "left")
     earlier = Window.partitionBy(file_col).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         file_col,

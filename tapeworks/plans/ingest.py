@@ -146,7 +146,14 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
     stamped = _persisted(
-        inherit_keys(hierarchy_rows, production_levels(carry_cycle=True), keep=keep, block_size=block_size), persist
+        inherit_keys(
+            hierarchy_rows,
+            production_levels(carry_cycle=True),
+            keep=keep,
+            block_size=block_size,
+            positions=records.select("source_file", "record_index"),
+        ),
+        persist,
     )
 
     front = ["source_file", "record_index"]
@@ -214,7 +221,16 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     counts = _counts(typed)
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = _persisted(inherit_keys(hierarchy_rows, wellbore_levels(), keep=keep, block_size=block_size), persist)
+    stamped = _persisted(
+        inherit_keys(
+            hierarchy_rows,
+            wellbore_levels(),
+            keep=keep,
+            block_size=block_size,
+            positions=records.select("source_file", "record_index"),
+        ),
+        persist,
+    )
     front = ["source_file", "record_index"]
     out = {
         "wells_root": _unpack(typed, WELLBORE, "wells_root", front),
