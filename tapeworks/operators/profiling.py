@@ -106,3 +106,20 @@ def exact_percentiles(values: DataFrame, column: str, percentages: Sequence[floa
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return _union(parts)
+
+
+def first_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
+    """The first ``n`` rows by ``order``: a preview, or the top buckets of a distribution.
+
+    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best
+    ``n`` rows and only those are merged, so no full sort happens.
+    """
+    if not order:
+        raise ValueError("first_rows needs an ordering; without one the rows returned are arbitrary")
+    return df.orderBy(*order).limit(n)
+
+
+def frequency_table(df: DataFrame, column: str, by_value: bool = False) -> DataFrame:
+    """``value, count`` for one column, most frequent first (or in value order)."""
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy("value") if by_value else counts.orderBy(F.desc("count"), F.asc_nulls_first("value"))

@@ -37,3 +37,15 @@ def test_prefix_filter_reaches_the_scan(spark, sf001):
     df = jobs.scan_record_prefix(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(record_index), LessThan(record_index,100000)]" in plan
+
+
+def test_first_rows_is_a_top_k(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tapeworks.operators.profiling import first_rows, frequency_table
+
+    counts = frequency_table(jobs.wellbore_roots(spark, sf001), "orig_compl_year")
+    top = first_rows(counts, 10, F.desc("count"), "value")
+    assert "TakeOrderedAndProject" in _plan(top)
+    rows = top.collect()
+    assert len(rows) == 10 and rows == sorted(rows, key=lambda r: (-r["count"], r["value"]))
