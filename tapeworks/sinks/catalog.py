@@ -25,11 +25,16 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 def write_table(df: DataFrame, database: str, name: str, location: str) -> int:
     """Replace catalog table ``database.name`` with ``df``, stored as Parquet at ``location``.
 
-    Returns the row count of the written table, read back from the catalog.
+    The rows are written to the new location first; only when that write has
+    completed is the catalog entry pointed at it, so a failure while writing
+    leaves the previous table in place. Returns the row count of the table as
+    now registered.
     """
     spark = df.sparkSession
     qualified = f"`{database}`.`{name}`"
-    df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(qualified)
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=df.schema)
     rows = spark.table(qualified).count()
     logger.info("wrote %s: %s rows", qualified, f"{rows:,}")
     return rows
