@@ -17,7 +17,8 @@ are counted under their first two bytes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -32,15 +33,48 @@ from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, PRODUCTION, WELL
 PRODUCTION_LEASE_ONLY_TYPES = ("22", "23", "24")
 
 
-@dataclass
+class Lazy(Mapping):
+    """A read-only mapping whose values are built on first access, then kept."""
+
+    def __init__(self, factories: dict[str, Callable[[], DataFrame]]):
+        self._factories = dict(factories)
+        self._values: dict[str, DataFrame] = {}
+
+    def __getitem__(self, key: str) -> DataFrame:
+        if key not in self._values:
+            self._values[key] = self._factories[key]()
+        return self._values[key]
+
+    def __iter__(self):
+        return iter(self._factories)
+
+    def __len__(self) -> int:
+        return len(self._factories)
+
+
 class Ingested:
-    """Census, per-file type counts and decoded tables of one tape."""
+    """Census, per-file type counts and decoded tables of one tape, built on demand.
 
-    census: DataFrame
-    counts: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    frames: list[DataFrame] = field(default_factory=list)
-    derived: dict[str, DataFrame] = field(default_factory=dict)
+    Only the frames a job touches are planned: asking for the root table does
+    not build the hierarchy step, and the census is planned only when read.
+    """
+
+    def __init__(
+        self,
+        counts: DataFrame,
+        segments: dict[str, str],
+        tables: dict[str, Callable[[], DataFrame]],
+        derived: dict[str, Callable[[], DataFrame]] | None = None,
+    ):
+        self.counts = counts
+        self._segments = segments
+        self.tables = Lazy(tables)
+        self.derived = Lazy(derived or {})
+        self.frames: list[DataFrame] = []
+
+    @cached_property
+    def census(self) -> DataFrame:
+        return census_from_counts(self.counts, self._segments)
 
     def release(self) -> None:
         """Drop the persisted frames once every output has been written."""
@@ -48,6 +82,22 @@ class Ingested:
             frame.unpersist()
 
 
+def _once(build: Callable[[], DataFrame], ingested_frames: list[DataFrame], persist: bool) -> Callable[[], DataFrame]:
+    """A factory that builds (and, if asked, persists) a shared frame the first time it is needed."""
+    cell: list[DataFrame] = []
+
+    def get() -> DataFrame:
+        if not cell:
+            frame = build()
+            if persist:
+                frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+                ingested_frames.append(frame)
+            cell.append(frame)
+        return cell[0]
+
+    return get
+
+
 def _payload(table: str) -> str:
     return f"__payload_{table}"
 
@@ -82,10 +132,6 @@ def _typed_frame(records: DataFrame, tape: Tape, extra: dict[str, Column], table
     )
 
 
-def _persisted(df: DataFrame, persist: bool) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
-
-
 def _counts(typed: DataFrame) -> DataFrame:
     return typed.groupBy("source_file", F.col("record_type").alias("key")).agg(F.count(F.lit(1)).alias("count"))
 
@@ -145,39 +191,50 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
 
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = _persisted(
-        inherit_keys(
+    frames: list[DataFrame] = []
+    stamped = _once(
+        lambda: inherit_keys(
             hierarchy_rows,
             production_levels(carry_cycle=True),
             keep=keep,
             block_size=block_size,
             positions=records.select("source_file", "record_index"),
         ),
+        frames,
         persist,
     )
 
     front = ["source_file", "record_index"]
-    month_keys = ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
-    paired = stamped.where(
-        F.col(_payload("production")).isNotNull()
-        & F.col("__cycle_decoded")
-        & F.col("district_code").isNotNull()
-        & F.col("lease_nbr").isNotNull()
-        & F.col("rpt_cycle_key_yymm").isNotNull()
-    ).select(
-        *month_keys,
-        *PRODUCTION.layouts["production"].unpacked(_payload("production")),
-        *[F.col(f"__cycle_{name}").alias(name) for name in CYCLE_CARRIED],
+    month = front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
+
+    def paired() -> DataFrame:
+        return stamped().where(
+            F.col(_payload("production")).isNotNull()
+            & F.col("__cycle_decoded")
+            & F.col("district_code").isNotNull()
+            & F.col("lease_nbr").isNotNull()
+            & F.col("rpt_cycle_key_yymm").isNotNull()
+        ).select(
+            "district_code",
+            "lease_nbr",
+            "rpt_cycle_key_yymm",
+            *PRODUCTION.layouts["production"].unpacked(_payload("production")),
+            *[F.col(f"__cycle_{name}").alias(name) for name in CYCLE_CARRIED],
+        )
+
+    ing = Ingested(
+        counts,
+        PRODUCTION.segments,
+        {
+            "root": lambda: _unpack(typed, PRODUCTION, "root", front),
+            "cycle": lambda: _unpack(stamped(), PRODUCTION, "cycle", front + ["district_code", "lease_nbr"]),
+            "production": lambda: _unpack(stamped(), PRODUCTION, "production", month),
+            "prev_production": lambda: _unpack(stamped(), PRODUCTION, "prev_production", month),
+        },
+        {"paired": paired},
     )
-    out = {
-        "root": _unpack(typed, PRODUCTION, "root", front),
-        "cycle": _unpack(stamped, PRODUCTION, "cycle", front + ["district_code", "lease_nbr"]),
-        "production": _unpack(stamped, PRODUCTION, "production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]),
-        "prev_production": _unpack(
-            stamped, PRODUCTION, "prev_production", front + ["district_code", "lease_nbr", "rpt_cycle_key_yymm"]
-        ),
-    }
-    return Ingested(census_from_counts(counts, PRODUCTION.segments), counts, out, [stamped], {"paired": paired})
+    ing.frames = frames
+    return ing
 
 
 def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -221,23 +278,30 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     counts = _counts(typed)
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    stamped = _persisted(
-        inherit_keys(
+    frames: list[DataFrame] = []
+    stamped = _once(
+        lambda: inherit_keys(
             hierarchy_rows,
             wellbore_levels(),
             keep=keep,
             block_size=block_size,
             positions=records.select("source_file", "record_index"),
         ),
+        frames,
         persist,
     )
     front = ["source_file", "record_index"]
-    out = {
-        "wells_root": _unpack(typed, WELLBORE, "wells_root", front),
-        "wells_completion": _unpack(stamped, WELLBORE, "wells_completion", front + ["api_number"]),
-        "wells_new_location": _unpack(stamped, WELLBORE, "wells_new_location", front + ["api_number"]),
-    }
-    return Ingested(census_from_counts(counts, WELLBORE.segments), counts, out, [stamped])
+    ing = Ingested(
+        counts,
+        WELLBORE.segments,
+        {
+            "wells_root": lambda: _unpack(typed, WELLBORE, "wells_root", front),
+            "wells_completion": lambda: _unpack(stamped(), WELLBORE, "wells_completion", front + ["api_number"]),
+            "wells_new_location": lambda: _unpack(stamped(), WELLBORE, "wells_new_location", front + ["api_number"]),
+        },
+    )
+    ing.frames = frames
+    return ing
 
 
 def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -258,13 +322,15 @@ def ingest_lease_register(records: DataFrame, *, persist: bool = True) -> Ingest
     """Decode lease-register roots (``p4_root``); no record inherits a key."""
     typed = _typed_frame(records, LEASE_REGISTER, {}, ["p4_root"])
     counts = _counts(typed)
-    out = {"p4_root": _unpack(typed, LEASE_REGISTER, "p4_root", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, LEASE_REGISTER.segments), counts, out, [])
+    front = ["source_file", "record_index"]
+    return Ingested(counts, LEASE_REGISTER.segments, {"p4_root": lambda: _unpack(typed, LEASE_REGISTER, "p4_root", front)})
 
 
 def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingested:
     """Decode operator organizations (``p5_organizations``) from ``A `` records."""
     typed = _typed_frame(records, ORGANIZATION, {}, ["p5_organizations"])
     counts = _counts(typed)
-    out = {"p5_organizations": _unpack(typed, ORGANIZATION, "p5_organizations", ["source_file", "record_index"])}
-    return Ingested(census_from_counts(counts, ORGANIZATION.segments), counts, out, [])
+    front = ["source_file", "record_index"]
+    return Ingested(
+        counts, ORGANIZATION.segments, {"p5_organizations": lambda: _unpack(typed, ORGANIZATION, "p5_organizations", front)}
+    )
