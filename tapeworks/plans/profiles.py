@@ -14,7 +14,7 @@ from tapeworks.functions.ebcdic import text_field
 from tapeworks.functions.strings import pad_lease_number, padded_int
 from tapeworks.operators import profiling as prof
 from tapeworks.operators.layouts import with_record_type
-from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, PRODUCTION, TAPES, WELLBORE
+from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, TAPES
 from tapeworks.plans.tapeset import TapeSet
 
 # Decoded tables under their published names, by tape and table.

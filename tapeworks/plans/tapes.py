@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeworks.functions.strings import strip_whitespace
-from tapeworks.operators.layouts import PACKED, TEXT, ZONED, Field, Layout, Tape
+from tapeworks.operators.layouts import PACKED, ZONED, Field, Layout, Tape
 
 
 def _negate(c: Column) -> Column:
