@@ -106,16 +106,21 @@ def refresh_all(
         if tape_name == "production_tape":
             outputs["production_key_counts"] = ing.census
         counts.update(_stage(spark, targets, outputs))
-        ing.release()
+        if tape_name != "production_tape":
+            ing.release()
+    production = ingests[0][1]
 
     # Curated tables are built from the staged raw tables, so the hierarchy is
-    # not recomputed and the rows checked are the rows written.
+    # not recomputed and the rows checked are the rows written. The fact table
+    # is the exception: once the raw gate has passed, each report is paired
+    # with its own cycle by file position inside the (still cached) hierarchy
+    # output, which spares a shuffled join of reports and cycles.
     def staged(name: str) -> DataFrame:
         return spark.table(targets.stage(name))
 
     builds = {
         "oil_production": (
-            lambda: curated.build_oil_production(staged("production"), staged("cycle")),
+            lambda: curated.oil_production_rows(production.derived["paired"]),
             contracts.OIL_PRODUCTION,
         ),
         "lease_operators": (
@@ -134,6 +139,8 @@ def refresh_all(
         counts.update(_stage(spark, targets, {name: table}))
         catalog.write_parquet({name: spark.table(targets.stage(name))}, parquet_folder)
         table.unpersist()
+        if name == "oil_production":
+            production.release()
 
     # Publish the Parquet copies and reload the warehouse tables from them.
     for name in CURATED:
