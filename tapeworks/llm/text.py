@@ -88,3 +88,12 @@ def span_list(spans: str) -> Column:
 def span_digest(spans: str) -> Column:
     """Lowercase hex SHA-256 of ``span_list``."""
     return F.sha2(span_list(spans).cast("binary"), 256)
+
+
+#: Tables of at most this many short rows may be sent to every task; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Marks a written table for broadcasting if its counted rows are few; otherwise the planner decides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
