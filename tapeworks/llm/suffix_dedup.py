@@ -212,7 +212,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     copies = marked.filter("copy").select("id", begin.cast("long").alias("begin"), stop.cast("long").alias("stop")).filter(F.col("stop") - F.col("begin") >= LENGTH)
     open_places = marked.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
     open_places = written(open_places, "open-anchors")
-    strings = surroundings(texts.join(broadcast_if_small(open_places), "id"))
+    strings = surroundings(texts.join(broadcast_if_small(open_places, "places"), "id"))
     found = copies.union(compared(strings)).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("found"))
 
     def join(done, r):
@@ -253,7 +253,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     kind = known.schema["id"].dataType.simpleString()
     schema = f"doc_id {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
-    return known.join(broadcast_if_small(cuts), "id", "left").select("id", "text", "ranges").mapInArrow(cut, schema)
+    return known.join(broadcast_if_small(cuts, "ranges"), "id", "left").select("id", "text", "ranges").mapInArrow(cut, schema)
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

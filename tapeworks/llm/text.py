@@ -90,10 +90,14 @@ def span_digest(spans: str) -> Column:
     return F.sha2(span_list(spans).cast("binary"), 256)
 
 
-#: Tables of at most this many short rows may be sent to every task; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
+#: Tables of at most this many short values may be sent to every task; larger ones are shuffled.
+BROADCAST_VALUES = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Marks a written table for broadcasting if its counted rows are few; otherwise the planner decides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, array: str | None = None) -> DataFrame:
+    """Marks a written table for broadcasting if its counted values are few; otherwise the planner decides.
+
+    The values are the rows, or the items of the column ``array`` if the rows hold one.
+    """
+    values = df.count() if array is None else df.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    return F.broadcast(df) if values <= BROADCAST_VALUES else df
