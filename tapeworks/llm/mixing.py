@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.text import WORD, read_table, uniform_hash, whole_text, written
@@ -58,22 +58,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 
 
 def mixed_copies(
-    docs: DataFrame, size: Column | None = None, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED
+    docs: DataFrame, carry: Sequence[str] | None = None, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED
 ) -> DataFrame:
-    """One row per document: ``row`` (all its columns), ``size``, ``source_size``, ``target`` and ``copies``.
+    """One row per document: ``row`` (its columns, or those of ``carry``), ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` has doc_id, text and source; further columns may have any name.
     """
-    size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
-    sized = docs.select(F.struct("*").alias("row"), size.cast("long").alias("size"))
-    sizes = sized.groupBy(F.col("row.source").alias("source")).agg(
+    sized = docs.select(
+        F.struct(*(carry or ["*"])).alias("row"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        F.col("source").alias("own_source"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
+    )
+    sizes = sized.groupBy(F.col("own_source").alias("source")).agg(
         F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks")
     )
     targets = written(source_targets(sizes, weights, max_repeats), "source-targets")
     targets = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     dealt = (
-        sized.join(targets, F.col("row.source").eqNullSafe(F.col("source")), "left")
-        .withColumn("key", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
+        sized.join(targets, F.col("own_source").eqNullSafe(F.col("source")), "left")
         .withColumn("block", F.pmod("key", "blocks"))
     )
     along = F.row_number().over(Window.partitionBy("source", "block").orderBy(F.desc("size"), "key"))
@@ -91,7 +94,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixed_copies(docs).select(
+    return mixed_copies(read_table(spark, folder, "documents"), carry=["doc_id", "source"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "row.source"
     )
