@@ -81,24 +81,43 @@ def find_anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return text, place, grams[found], around
 
 
+def later_copies(ids: np.ndarray, place: np.ndarray, codes: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Whether an anchor with the same surroundings comes earlier among these rows."""
+    _, order = np.unique(ids, return_inverse=True)
+    by = np.lexsort((place, order, around, codes))
+    again = np.zeros(len(by), bool)
+    again[by[1:]] = (codes[by[1:]] == codes[by[:-1]]) & (around[by[1:]] == around[by[:-1]])
+    return again
+
+
 def anchors(texts: DataFrame) -> DataFrame:
-    """``id``, ``place``, ``size`` (the text's bytes), ``anchor`` and ``around`` for rows of id and text."""
+    """``id``, ``place``, ``size`` (the text's bytes), ``anchor``, ``around`` and ``known`` for rows of id and text.
+
+    ``known`` marks copies that a task has already met. They need no comparison,
+    so they get an anchor of their own: a passage in a third of all texts reaches
+    the shuffle's task for its anchor once per group of texts, not once per text.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
             for first, raw, offsets in text_groups(batch.column("text")):
                 text, place, codes, around = find_anchors(raw, offsets)
+                known = later_copies(ids[first + text], place, codes, around)
+                own = mixed(around + CODES[3] * (text * len(raw) + place).astype(np.uint64))
+                codes = np.where(known, own, codes)
                 columns = [
                     batch.column("id").take(pa.array(first + text)),
                     pa.array(place.astype(np.int32)),
                     pa.array(np.diff(offsets)[text].astype(np.int32)),
                     pa.array(codes.view(np.int64)),
                     pa.array(around.view(np.int64)),
+                    pa.array(known),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "size", "anchor", "around"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "size", "anchor", "around", "known"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text").mapInArrow(find, f"id {kind}, place int, size int, anchor bigint, around bigint")
+    return texts.select("id", "text").mapInArrow(find, f"id {kind}, place int, size int, anchor bigint, around bigint, known boolean")
 
 
 def surroundings(texts: DataFrame) -> DataFrame:
@@ -201,7 +220,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     here = F.struct("id", "place")
     marked = (
         anchors(texts)
-        .withColumn("copy", here > F.min(here).over(by_around))
+        .withColumn("copy", F.col("known") | (here > F.min(here).over(by_around)))
         .withColumn("varied", F.min("around").over(by_anchor) != F.max("around").over(by_anchor))
         .filter("copy OR varied")
         .select("id", "place", "size", "anchor", "copy")
