@@ -25,19 +25,34 @@ PREFIX_RECORDS = 100_000
 # Curated tables and reporting views --------------------------------------------------------------
 
 
+def _written_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Builds a curated table behind its gates, replaces it in the warehouse database and returns it.
+
+    A hard failure raises before anything is written.
+    """
+    ts = TapeSet(spark, tables_dir)
+    rows = getattr(ts, name)
+    folder = fresh_folder(spark, name)
+    database = refresh.RefreshTargets(folder).warehouse_database
+    catalog.ensure_database(spark, database, f"{folder}/warehouse")
+    catalog.write_table(rows, database, name, f"{folder}/{name}")
+    ts.release()
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def oil_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lease-month oil production, gated on the raw and curated production contracts."""
-    return TapeSet(spark, tables_dir).oil_production
+    return _written_table(spark, tables_dir, "oil_production")
 
 
 def lease_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oil leases with their current operator and company."""
-    return TapeSet(spark, tables_dir).lease_operators
+    return _written_table(spark, tables_dir, "lease_operators")
 
 
 def wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cleaned row per oil well."""
-    return TapeSet(spark, tables_dir).wells
+    return _written_table(spark, tables_dir, "wells")
 
 
 def lease_county(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,31 +86,34 @@ def wells_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wells_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_county(TapeSet(spark, tables_dir).wells_enriched)
+    return reports.wells_by_county(TapeSet(spark, tables_dir).wells)
 
 
 def wells_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_district(TapeSet(spark, tables_dir).wells_enriched)
+    ts = TapeSet(spark, tables_dir)
+    return reports.wells_by_district(ts.wells, ts.districts)
 
 
 def wells_by_completion_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_completion_year(TapeSet(spark, tables_dir).wells_enriched)
+    return reports.wells_by_completion_year(TapeSet(spark, tables_dir).wells)
 
 
 def wells_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_status(TapeSet(spark, tables_dir).wells_enriched)
+    return reports.wells_by_status(TapeSet(spark, tables_dir).wells)
 
 
 def wells_by_depth_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_depth_band(TapeSet(spark, tables_dir).wells_enriched)
+    return reports.wells_by_depth_band(TapeSet(spark, tables_dir).wells)
 
 
 def wells_by_land_water(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_land_water(TapeSet(spark, tables_dir).wells_enriched)
+    return reports.wells_by_land_water(TapeSet(spark, tables_dir).wells)
 
 
 def wells_by_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wells_by_lease(TapeSet(spark, tables_dir).wells_enriched)
+    ts = TapeSet(spark, tables_dir)
+    ts.curated("wells", "lease_operators")
+    return reports.wells_by_lease(ts.wells, ts.lease_operators, ts.districts)
 
 
 def well_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +303,7 @@ def validate_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eleven contracts in one report, without stopping on hard failures."""
+    """All eleven contracts in one report; raises once if any hard rule fails."""
     ts = TapeSet(spark, tables_dir, gate=False)
     parts = [ts.raw_report(t) for t in contracts.RAW_CONTRACTS]
     parts += [
@@ -293,7 +311,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.quality_report(ts.lease_operators, contracts.LEASE_OPERATORS),
         quality.quality_report(ts.wells, contracts.WELLS),
     ]
-    return quality.combined_report(parts)
+    return _enforced(spark, quality.combined_report(parts), "quality report")
 
 
 # Profiles ------------------------------------------------------------------------------------------

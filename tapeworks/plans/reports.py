@@ -143,47 +143,48 @@ def build_wells_enriched(wells: DataFrame, lease_operators: DataFrame, districts
     )
 
 
-# Dashboard breakdowns of the enriched wells ------------------------------------------------------
+# Dashboard breakdowns of the wells ---------------------------------------------------------------
 
 
-def wells_by_county(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("county_code").agg(F.count(F.lit(1)).alias("wells")).select(
+def wells_by_county(wells: DataFrame) -> DataFrame:
+    return wells.groupBy("county_code").agg(F.count(F.lit(1)).alias("wells")).select(
         "county_code", county_fips("county_code").alias("county_fips"), "wells"
     )
 
 
-def wells_by_district(enriched: DataFrame) -> DataFrame:
-    """Wells per district code; the name depends on the code alone, so it is a grouping key too."""
-    return enriched.groupBy("district_code", "district_name").agg(F.count(F.lit(1)).alias("wells"))
+def wells_by_district(wells: DataFrame, districts: DataFrame) -> DataFrame:
+    """Wells per district code, counted before the name is looked up."""
+    counts = wells.groupBy("district_code").agg(F.count(F.lit(1)).alias("wells"))
+    return counts.join(_districts_by_code(districts), "district_code", "left").select("district_code", "district_name", "wells")
 
 
-def wells_by_completion_year(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("orig_compl_year").agg(F.count(F.lit(1)).alias("wells"))
+def wells_by_completion_year(wells: DataFrame) -> DataFrame:
+    return wells.groupBy("orig_compl_year").agg(F.count(F.lit(1)).alias("wells"))
 
 
-def wells_by_status(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("is_active", "is_plugged").agg(F.count(F.lit(1)).alias("wells"))
+def wells_by_status(wells: DataFrame) -> DataFrame:
+    return wells.groupBy("is_active", "is_plugged").agg(F.count(F.lit(1)).alias("wells"))
 
 
-def wells_by_depth_band(enriched: DataFrame, band_ft: int = 1000) -> DataFrame:
+def wells_by_depth_band(wells: DataFrame, band_ft: int = 1000) -> DataFrame:
     band = (F.floor(F.col("total_depth_ft") / F.lit(band_ft)) * F.lit(band_ft)).cast("int")
-    return enriched.groupBy(band.alias("band_start_ft")).agg(F.count(F.lit(1)).alias("wells"))
+    return wells.groupBy(band.alias("band_start_ft")).agg(F.count(F.lit(1)).alias("wells"))
 
 
-def wells_by_land_water(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("water_land_code").agg(F.count(F.lit(1)).alias("wells"))
+def wells_by_land_water(wells: DataFrame) -> DataFrame:
+    return wells.groupBy("water_land_code").agg(F.count(F.lit(1)).alias("wells"))
 
 
-def wells_by_lease(enriched: DataFrame) -> DataFrame:
+def wells_by_lease(wells: DataFrame, lease_operators: DataFrame, districts: DataFrame) -> DataFrame:
     """Wells per lease with its district name and operator.
 
-    A lease id names one district and has one operator, so those columns are
-    grouping keys that add no groups. Partial aggregation absorbs leases that
-    hold a large share of all wells.
+    Wells are counted first, combined before the shuffle, so that the joins see
+    one row per lease even if one lease holds a large share of all wells.
     """
-    return enriched.groupBy("lease_id", "district_name", "operator_number", "organization_name").agg(
-        F.count(F.lit(1)).alias("wells")
-    )
+    counts = wells.groupBy("lease_id", "district_code").agg(F.count(F.lit(1)).alias("wells"))
+    operators = lease_operators.select("lease_id", "operator_number", "organization_name")
+    named = counts.join(_districts_by_code(districts), "district_code", "left").join(operators, "lease_id", "left")
+    return named.select("lease_id", "district_name", "operator_number", "organization_name", "wells")
 
 
 def well_map_points(enriched: DataFrame) -> DataFrame:

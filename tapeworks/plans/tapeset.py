@@ -20,10 +20,10 @@ from tapeworks.plans.tapes import district_lookup
 from tapeworks.sources.tape_tables import read_records
 
 
-# The tapes each curated table is built from, and the contract it must pass.
+# The tapes whose raw contracts gate each curated table, and the table's own contract.
 CURATED_SOURCES = {
     "oil_production": ("production_tape",),
-    "lease_operators": ("lease_register_tape", "organization_tape"),
+    "lease_operators": (),
     "wells": ("wellbore_tape",),
 }
 CURATED_CONTRACTS = {
@@ -96,6 +96,14 @@ class TapeSet:
             enforce(combined_report([self.raw_report(t) for t in pending]), label="+".join(pending))
             gated.update(pending)
 
+    def release(self) -> None:
+        """Drop everything this set has cached; call it once the results are written."""
+        for table in self.__dict__.get("_curated", {}).values():
+            table.unpersist()
+        for tape in ("production", "lease_register", "organizations", "wellbores"):
+            if tape in self.__dict__:
+                self.__dict__[tape].release()
+
     # Curated tables ----------------------------------------------------------------------------
 
     def _build(self, name: str) -> DataFrame:

@@ -91,7 +91,26 @@ def test_views_equal_builders(spark, sf001, published):
 def test_unknown_view_creates_nothing(spark, published):
     targets, _ = published
     with pytest.raises(ValueError):
-        refresh.refresh_views(spark, targets, names=("wells_view", "no_such_view"))
+        refresh.refresh_views(spark, targets, names=("fresh_view", "no_such_view"))
+    assert not spark.catalog.tableExists(targets.warehouse("fresh_view"))
+
+
+def test_view_tables_can_be_overridden():
+    from tapeworks.plans.views import ViewTables, view_sql
+
+    sql = view_sql("total_oil_production_by_lease_id_view", ViewTables("my.oil", "my.districts", "my.operators", "my.wells"))
+    assert all(name in sql for name in ("my.oil", "my.districts", "my.operators", "my.wells"))
+
+
+def test_curated_job_leaves_its_table_and_no_cache(spark, sf001):
+    from tapeworks.plans import jobs
+
+    cached = lambda: spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    before = cached()
+    rows = jobs.lease_operators(spark, sf001).count()
+    assert spark.table("tape_warehouse.lease_operators").count() == rows
+    assert jobs.lease_operators(spark, sf001).count() == rows
+    assert cached() <= before
 
 
 def test_rerun_gives_same_counts(spark, sf001, published):
