@@ -72,22 +72,17 @@ def message_segments(messages: DataFrame) -> DataFrame:
         "conv_id", "message", F.when(F.col("open"), F.col("above")).otherwise(F.col("message")).alias("head"), F.col("open").cast("int").alias("place"), "above", "open"
     )
     state = written(links, "reply-links")
+    done, front = state.filter("NOT open"), state.filter("open")
     for _ in range(state.count().bit_length() + 1):
-        if state.filter("open").isEmpty():
+        if front.isEmpty():
             break
-        further = state.select("conv_id", F.col("message").alias("head"), F.struct("head", "place", "above", "open").alias("next"))
-        state = written(
-            state.join(further, ["conv_id", "head"]).select(
-                "conv_id",
-                "message",
-                F.when(F.col("open"), F.col("next.head")).otherwise(F.col("head")).alias("head"),
-                F.when(F.col("open"), F.col("place") + F.col("next.place")).otherwise(F.col("place")).alias("place"),
-                F.when(F.col("open"), F.col("next.above")).otherwise(F.col("above")).alias("above"),
-                (F.col("open") & F.col("next.open")).alias("open"),
-            ),
-            "reply-links",
+        further = done.union(front).select("conv_id", F.col("message").alias("head"), F.struct("head", "place", "above", "open").alias("next"))
+        moved = front.join(further, ["conv_id", "head"]).select(
+            "conv_id", "message", "next.head", (F.col("place") + F.col("next.place")).alias("place"), "next.above", "next.open"
         )
-    return state.filter("NOT open").drop("open")
+        moved = written(moved, "reply-links")
+        done, front = done.union(moved.filter("NOT open")), moved.filter("open")
+    return done.drop("open")
 
 
 def reply_paths(segments: DataFrame) -> DataFrame:
