@@ -16,15 +16,15 @@ hard failure.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeworks.functions.strings import is_blank, strip_whitespace
+from tapeworks.functions.strings import decimal_label, is_blank, strip_whitespace
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +42,13 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
+FAILURE_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.StringType())
+        for name in ("table_name", "rule", "column_name", "severity", "row_key", "failed_value")
+    ]
+)
+
 
 class ContractViolation(Exception):
     """A hard rule failed; the table must not be written."""
@@ -142,24 +149,21 @@ def null_rate(column: str, limit: float, severity: str = SOFT) -> Rule:
 
 @dataclass(frozen=True)
 class Contract:
-    """The rules one table must satisfy."""
+    """The rules one table must satisfy, and the types of the columns they read."""
 
     table: str
     rules: tuple[Rule, ...]
+    types: Mapping[str, str] = field(default_factory=dict)
 
     def hard(self) -> list[Rule]:
         return [r for r in self.rules if r.severity == HARD]
 
 
-def _report_row(rule: Rule, table: str, failed: Column, passed: Column) -> Column:
-    return F.struct(
-        F.lit(table).alias("table_name"),
-        F.lit(rule.rule).alias("rule"),
-        F.lit(rule.column_name).alias("column_name"),
-        F.lit(rule.severity).alias("severity"),
-        failed.cast("long").alias("failed_rows"),
-        passed.alias("passed"),
-    )
+def type_problems(df: DataFrame, contract: Contract) -> dict[str, str | None]:
+    """Columns the contract needs that are missing (None) or of another type (the type found)."""
+    found = {f.name: f.dataType.simpleString() for f in df.schema}
+    needed = dict.fromkeys(c for r in contract.rules for c in r.columns)
+    return {c: found.get(c) for c in needed if c not in found or contract.types.get(c, found[c]) != found[c]}
 
 
 def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
@@ -170,14 +174,18 @@ def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
     followed by a one-row total: row rules are counted per key group and
     summed, so the table is scanned once and shuffled once.
     """
-    missing = sorted({c for r in contract.rules for c in r.columns} - set(df.columns))
+    wrong = type_problems(df, contract)
+    missing = sorted(c for c, found in wrong.items() if found is None)
     if missing:
         raise ValueError(f"{contract.table}: required column(s) missing: {', '.join(missing)}")
+    if wrong:
+        found = ", ".join(f"{c} is {kind}, not {contract.types[c]}" for c, kind in sorted(wrong.items()))
+        raise ValueError(f"{contract.table}: column(s) of another type: {found}")
 
     row_rules = [r for r in contract.rules if r.kind in ("row", "rate")]
     key_sets = list(dict.fromkeys(r.columns for r in contract.rules if r.kind == "key"))
     if len(key_sets) > 1:
-        return _report_per_key_set(df, contract)
+        raise ValueError(f"{contract.table}: the key rules of a contract share one key")
 
     failing = []
     for r in row_rules:
@@ -214,48 +222,77 @@ def quality_report(df: DataFrame, contract: Contract) -> DataFrame:
     return totals.selectExpr(stack)
 
 
-def _report_per_key_set(df: DataFrame, contract: Contract) -> DataFrame:
-    """Report for contracts whose key rules use several different keys."""
-    order = {id(r): i for i, r in enumerate(contract.rules)}
-    parts: list[DataFrame] = []
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A value as text: padding kept, coordinates without trailing zeros, null when null."""
+    if isinstance(df.schema[name].dataType, T.DoubleType):
+        return decimal_label(name)
+    return F.col(name).cast("string")
 
-    row_rules = [r for r in contract.rules if r.kind in ("row", "rate")]
-    if row_rules:
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, r in enumerate(row_rules):
-            c = F.col(r.columns[0])
-            failing = r.fails(c) if r.kind == "row" else c.isNull()
-            aggs.append(F.count_if(failing).alias(f"__f{i}"))
-        totals = df.agg(*aggs)
-        entries = []
-        for i, r in enumerate(row_rules):
-            failed = F.col(f"__f{i}")
-            if r.kind == "rate":
-                rows = F.col("__rows")
-                passed = (rows == 0) | (failed.cast("double") / rows.cast("double") < F.lit(r.limit))
-            else:
-                passed = failed == 0
-            entries.append(F.struct(F.lit(order[id(r)]).alias("__order"), _report_row(r, contract.table, failed, passed).alias("r")))
-        parts.append(totals.select(F.inline(F.array(*entries))).select("__order", "r.*"))
 
-    by_key: dict[tuple[str, ...], list[Rule]] = {}
-    for r in contract.rules:
-        if r.kind == "key":
-            by_key.setdefault(r.columns, []).append(r)
-    for cols, rules in by_key.items():
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-        sums = groups.agg(
-            F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("__dup_rows"),
-            F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("__surplus"),
+def joined_text(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Several values as one text, joined by '+'; null parts are empty."""
+    return F.concat_ws("+", *[F.coalesce(_as_text(df, c), F.lit("")) for c in columns])
+
+
+def failing_rows(
+    df: DataFrame,
+    contract: Contract,
+    row_key: Column,
+    position: Sequence[str] = ("source_file", "record_index"),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per table row and rule that the row breaks, with the value at fault.
+
+    Per rule these are as many rows as the report counts in ``failed_rows``.
+    ``position`` orders the rows of a repeated key, whose earliest row does
+    not fail ``repeat``. A column that is missing or has another type than the
+    contract states gives one hard ``type`` row and its rules are skipped.
+    Columns named in ``keep`` are returned in front.
+
+    Row rules are evaluated in one scan. Key rules group by the key first, and
+    only keys that occur more than once are joined back to the rows.
+    """
+    spark = df.sparkSession
+    wrong = type_problems(df, contract)
+    rules = [r for r in contract.rules if not set(r.columns) & set(wrong)]
+
+    def failure(rule: Rule, value: Column) -> Column:
+        return F.struct(
+            F.lit(contract.table).alias("table_name"),
+            F.lit(rule.rule).alias("rule"),
+            F.lit(rule.column_name).alias("column_name"),
+            F.lit(rule.severity).alias("severity"),
+            row_key.cast("string").alias("row_key"),
+            value.alias("failed_value"),
         )
-        entries = []
-        for r in rules:
-            failed = F.col("__dup_rows") if r.rule == "unique" else F.col("__surplus")
-            entries.append(F.struct(F.lit(order[id(r)]).alias("__order"), _report_row(r, contract.table, failed, failed == 0).alias("r")))
-        parts.append(sums.select(F.inline(F.array(*entries))).select("__order", "r.*"))
 
-    report = reduce(lambda a, b: a.unionByName(b), parts)
-    return report.orderBy("__order").drop("__order")
+    parts = []
+    checks = []
+    for r in rules:
+        if r.kind != "key":
+            c = F.col(r.columns[0])
+            checks.append(F.when(r.fails(c) if r.kind == "row" else c.isNull(), failure(r, _as_text(df, r.columns[0]))))
+    if checks:
+        broken = F.filter(F.array(*checks), lambda f: f.isNotNull())
+        parts.append(df.select(*keep, F.explode(broken).alias("failure")).select(*keep, "failure.*"))
+    for r in rules:
+        if r.kind != "key":
+            continue
+        names = [f"__key{i}" for i in range(len(r.columns))]
+        counted = [F.count(F.lit(1)).alias("__n")]
+        if r.rule == "repeat":
+            counted.append(F.min(F.struct(*position)).alias("__first"))
+        groups = df.groupBy(*[F.col(c).alias(n) for c, n in zip(r.columns, names)]).agg(*counted).where("__n > 1")
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(r.columns, names)])
+        repeated = df.join(groups, same)
+        if r.rule == "repeat":
+            repeated = repeated.where(F.struct(*position) != F.col("__first"))
+        parts.append(repeated.select(*keep, failure(r, joined_text(df, r.columns)).alias("failure")).select(*keep, "failure.*"))
+    if wrong:
+        found = [(contract.table, "type", column, HARD, None, kind) for column, kind in wrong.items()]
+        types = spark.createDataFrame(found, FAILURE_SCHEMA)
+        parts.append(types.select(*[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keep], "*"))
+    return combined_report(parts)
 
 
 def combined_report(reports: Sequence[DataFrame]) -> DataFrame:
@@ -280,6 +317,3 @@ def enforce(report: DataFrame | Sequence[Row], label: str = "") -> list[Row]:
         raise ContractViolation(hard)
     return rows
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

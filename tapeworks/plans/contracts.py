@@ -24,6 +24,11 @@ LONGITUDE_BOUNDS = (-106.54, -93.53)
 P5_STATUSES = ("A", "I", "D", "S", "X", "H", "R")
 
 
+def _contract(table: str, rules: tuple[q.Rule, ...], **types: str) -> Contract:
+    """A contract whose columns are text unless ``types`` says otherwise."""
+    return Contract(table, rules, {c: types.get(c, "string") for r in rules for c in r.columns})
+
+
 def _not_null(*columns: str) -> tuple[q.Rule, ...]:
     return tuple(q.not_null(c) for c in columns)
 
@@ -32,7 +37,7 @@ def _lease_keys(lease_width: int = 6) -> tuple[q.Rule, ...]:
     return (q.width("district_code", 2), q.width("lease_nbr", lease_width))
 
 
-ROOT = Contract(
+ROOT = _contract(
     "root",
     _not_null(
         "oil_code",
@@ -45,6 +50,10 @@ ROOT = Contract(
     )
     + _lease_keys()
     + (q.unique(["district_code", "lease_nbr"]), q.allowed("oil_code", ["O"], SOFT)),
+    movable_balance_bbl="bigint",
+    beginning_oil_status_bbl="bigint",
+    beginning_csghd_status_mcf="bigint",
+    oldest_eom_balance_bbl="bigint",
 )
 
 _CYCLE_RULES = (
@@ -57,16 +66,18 @@ _CYCLE_RULES = (
     )
 )
 
-CYCLE = Contract("cycle", _CYCLE_RULES)
+CYCLE = _contract("cycle", _CYCLE_RULES)
 
-PRODUCTION = Contract(
+PRODUCTION = _contract(
     "production",
     _CYCLE_RULES
     + _not_null("oil_production_bbl", "casinghead_gas_mcf")
     + (q.minimum("oil_production_bbl", 0, SOFT), q.minimum("casinghead_gas_mcf", 0, SOFT)),
+    oil_production_bbl="bigint",
+    casinghead_gas_mcf="bigint",
 )
 
-P4_ROOT = Contract(
+P4_ROOT = _contract(
     "p4_root",
     _not_null("oil_gas_code", "district_code", "lease_nbr", "operator_number")
     + (q.allowed("oil_gas_code", ["O", "G"]),)
@@ -77,7 +88,7 @@ P4_ROOT = Contract(
     ),
 )
 
-P5_ORGANIZATIONS = Contract(
+P5_ORGANIZATIONS = _contract(
     "p5_organizations",
     _not_null("operator_number", "organization_name", "p5_status")
     + (
@@ -89,7 +100,7 @@ P5_ORGANIZATIONS = Contract(
     ),
 )
 
-WELLS_ROOT = Contract(
+WELLS_ROOT = _contract(
     "wells_root",
     _not_null("api_number", "field_district", "orig_compl_year", "total_depth")
     + (
@@ -101,7 +112,7 @@ WELLS_ROOT = Contract(
     ),
 )
 
-WELLS_COMPLETION = Contract(
+WELLS_COMPLETION = _contract(
     "wells_completion",
     _not_null("api_number", "district_code", "lease_nbr", "oil_code")
     + (q.width("api_number", 8),)
@@ -109,7 +120,7 @@ WELLS_COMPLETION = Contract(
     + (q.allowed("oil_code", ["O", "G"], SOFT),),
 )
 
-WELLS_NEW_LOCATION = Contract(
+WELLS_NEW_LOCATION = _contract(
     "wells_new_location",
     (
         q.not_null("api_number"),
@@ -117,9 +128,11 @@ WELLS_NEW_LOCATION = Contract(
         q.in_range("latitude", *LATITUDE_BOUNDS, SOFT),
         q.in_range("longitude", *LONGITUDE_BOUNDS, SOFT),
     ),
+    latitude="double",
+    longitude="double",
 )
 
-OIL_PRODUCTION = Contract(
+OIL_PRODUCTION = _contract(
     "oil_production",
     _not_null("district_code", "lease_nbr", "report_month", "oil_production_bbl", "casinghead_gas_mcf")
     + (
@@ -128,9 +141,12 @@ OIL_PRODUCTION = Contract(
         q.minimum("casinghead_gas_mcf", 0, SOFT),
         q.not_null("rrc_district_id", SOFT),
     ),
+    report_month="date",
+    oil_production_bbl="bigint",
+    casinghead_gas_mcf="bigint",
 )
 
-LEASE_OPERATORS = Contract(
+LEASE_OPERATORS = _contract(
     "lease_operators",
     _not_null("district_code", "lease_nbr", "lease_id", "operator_number")
     + (q.unique(["district_code", "lease_nbr"]), q.null_rate("organization_name", 0.10, SOFT)),
@@ -139,7 +155,7 @@ LEASE_OPERATORS = Contract(
 
 def wells_contract(last_year: int = LAST_COMPLETION_YEAR) -> Contract:
     """The curated wells contract; the year ceiling is shared with the table build."""
-    return Contract(
+    return _contract(
         "wells",
         _not_null("api_number", "lease_id")
         + (
@@ -149,6 +165,10 @@ def wells_contract(last_year: int = LAST_COMPLETION_YEAR) -> Contract:
             q.in_range("latitude", *LATITUDE_BOUNDS, SOFT),
             q.in_range("longitude", *LONGITUDE_BOUNDS, SOFT),
         ),
+        total_depth_ft="int",
+        orig_compl_year="int",
+        latitude="double",
+        longitude="double",
     )
 
 

@@ -48,9 +48,10 @@ def report_month(yymm: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
-def oil_production_rows(paired: DataFrame) -> DataFrame:
-    """Shape report-with-cycle rows as the lease-month fact table."""
+def oil_production_rows(paired: DataFrame, *front: str) -> DataFrame:
+    """Shape report-with-cycle rows as the lease-month fact table, after the columns ``front``."""
     return paired.select(
+        *front,
         "district_code",
         "lease_nbr",
         report_month(F.col("rpt_cycle_key_yymm")).alias("report_month"),

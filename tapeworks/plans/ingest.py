@@ -8,11 +8,13 @@ bundle of lazily defined DataFrames:
 * ``counts``: records per (``source_file``, ``key``), for audits;
 * ``tables``: the decoded tables, named as they are published.
 
-The scan is reduced once to a narrow frame (type key, parent key candidates,
-and one struct of decoded fields per output table) and that frame is persisted,
-so the census, the hierarchy's two passes and every table read it instead of
-rescanning record bytes. Only complete records are decoded; cut-short records
-are counted under their first two bytes.
+The scan is reduced to a narrow frame: type key, parent key candidates, and one
+struct of decoded fields per output table. Callers that need all outputs pass
+``keep_decoded``, which writes that frame and reads it back; the record bytes
+are then read and decoded once, and the census, the parents' positions and the
+tables come from a few columns of the written frame. Without it, each output
+scans the records for what it needs. Only complete records are decoded;
+cut-short records are counted under their first two bytes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE, Level, inherit_key
 from tapeworks.operators.layouts import Tape, with_record_text
 from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, PRODUCTION, WELLBORE
 
+KeepDecoded = Callable[[DataFrame], DataFrame]
+
 PRODUCTION_LEASE_ONLY_TYPES = ("22", "23", "24")
 
 
@@ -179,7 +183,13 @@ def _production_key_sources() -> dict[str, Column]:
     }
 
 
-def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE, persist: bool = True) -> Ingested:
+def ingest_production(
+    records: DataFrame,
+    *,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    persist: bool = True,
+    keep_decoded: KeepDecoded | None = None,
+) -> Ingested:
     """Decode the production tape: ``root``, ``cycle``, ``production``, ``prev_production``.
 
     Cycles inherit the lease; reports and previous reports inherit the lease
@@ -187,6 +197,8 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
     """
     tables = ["root", "cycle", "production", "prev_production"]
     typed = _typed_frame(records, PRODUCTION, _production_key_sources(), tables)
+    if keep_decoded:
+        typed = keep_decoded(typed)
     counts = _counts(typed)
 
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
@@ -198,7 +210,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
             production_levels(carry_cycle=True),
             keep=keep,
             block_size=block_size,
-            positions=records.select("source_file", "record_index"),
+            positions=(typed if keep_decoded else records).select("source_file", "record_index"),
         ),
         frames,
         persist,
@@ -215,6 +227,7 @@ def ingest_production(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZ
             & F.col("lease_nbr").isNotNull()
             & F.col("rpt_cycle_key_yymm").isNotNull()
         ).select(
+            "source_file",
             "district_code",
             "lease_nbr",
             "rpt_cycle_key_yymm",
@@ -267,7 +280,13 @@ def wellbore_levels() -> list[Level]:
     return [Level("well", F.col("record_type") == F.lit("01"), {"api_number": F.col("__own_api")})]
 
 
-def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE, persist: bool = True) -> Ingested:
+def ingest_wellbores(
+    records: DataFrame,
+    *,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    persist: bool = True,
+    keep_decoded: KeepDecoded | None = None,
+) -> Ingested:
     """Decode the wellbore tape: ``wells_root``, ``wells_completion``, ``wells_new_location``.
 
     Only roots, completions and locations enter the hierarchy step, so the
@@ -275,6 +294,8 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
     """
     tables = ["wells_root", "wells_completion", "wells_new_location"]
     typed = _typed_frame(records, WELLBORE, {"__own_api": text_field("record", 3, 8)}, tables)
+    if keep_decoded:
+        typed = keep_decoded(typed)
     counts = _counts(typed)
     hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
     keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
@@ -285,7 +306,7 @@ def ingest_wellbores(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
             wellbore_levels(),
             keep=keep,
             block_size=block_size,
-            positions=records.select("source_file", "record_index"),
+            positions=(typed if keep_decoded else records).select("source_file", "record_index"),
         ),
         frames,
         persist,
@@ -318,19 +339,31 @@ def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOC
 # Flat tapes ------------------------------------------------------------------------------------
 
 
-def ingest_lease_register(records: DataFrame, *, persist: bool = True) -> Ingested:
+def ingest_lease_register(records: DataFrame, *, keep_decoded: KeepDecoded | None = None) -> Ingested:
     """Decode lease-register roots (``p4_root``); no record inherits a key."""
     typed = _typed_frame(records, LEASE_REGISTER, {}, ["p4_root"])
+    if keep_decoded:
+        typed = keep_decoded(typed)
     counts = _counts(typed)
     front = ["source_file", "record_index"]
     return Ingested(counts, LEASE_REGISTER.segments, {"p4_root": lambda: _unpack(typed, LEASE_REGISTER, "p4_root", front)})
 
 
-def ingest_organizations(records: DataFrame, *, persist: bool = True) -> Ingested:
+def ingest_organizations(records: DataFrame, *, keep_decoded: KeepDecoded | None = None) -> Ingested:
     """Decode operator organizations (``p5_organizations``) from ``A `` records."""
     typed = _typed_frame(records, ORGANIZATION, {}, ["p5_organizations"])
+    if keep_decoded:
+        typed = keep_decoded(typed)
     counts = _counts(typed)
     front = ["source_file", "record_index"]
     return Ingested(
         counts, ORGANIZATION.segments, {"p5_organizations": lambda: _unpack(typed, ORGANIZATION, "p5_organizations", front)}
     )
+
+
+INGESTS = {
+    "production_tape": ingest_production,
+    "lease_register_tape": ingest_lease_register,
+    "organization_tape": ingest_organizations,
+    "wellbore_tape": ingest_wellbores,
+}

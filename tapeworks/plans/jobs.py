@@ -9,16 +9,20 @@ under the session's shared work folder before returning their summary.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.operators import quality
-from tapeworks.plans import contracts, ingest, profiles, refresh, reports
-from tapeworks.plans.tapeset import TapeSet
+from tapeworks.plans import contracts, deliveries, history, ingest, profiles, refresh, reports, star_schema
+from tapeworks.plans.tapeset import CURATED_CONTRACTS, TapeSet
 from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
 from tapeworks.sources.tape_tables import read_records
 
+logger = logging.getLogger(__name__)
+
 PREFIX_RECORDS = 100_000
 
 
@@ -199,16 +203,16 @@ def wellbore_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest_and_stage(spark: SparkSession, tables_dir: str, tape_name: str) -> DataFrame:
-    ts = TapeSet(spark, tables_dir, gate=False)
-    ing = ts.ingested(tape_name)
     folder = fresh_folder(spark, f"ingest-{tape_name}")
+    ing = ingest.INGESTS[tape_name](
+        read_records(spark, tables_dir, tape_name), keep_decoded=lambda df: catalog.written(df, f"{folder}/decoded")
+    )
     database = "tape_stage"
     catalog.ensure_database(spark, database, folder)
-    outputs = dict(ing.tables)
-    if tape_name == "production_tape":
-        outputs["production_key_counts"] = ing.census
-    catalog.write_tables(outputs, database, folder)
-    return ing.census
+    census = "production_key_counts" if tape_name == "production_tape" else f"{tape_name}_key_counts"
+    catalog.write_tables(dict(ing.tables) | {census: ing.census}, database, folder)
+    ing.release()
+    return spark.read.schema(ing.census.schema).parquet(f"{folder}/{census}").orderBy(F.desc("count"), "key")
 
 
 def ingest_production(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,12 +286,13 @@ def validate_wellbores_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _curated_validation(spark: SparkSession, tables_dir: str, name: str, contract) -> DataFrame:
-    ts = TapeSet(spark, tables_dir, gate=True)
+    """Checks a curated table as it is published, once the raw contracts of its tapes hold."""
+    ts = TapeSet(spark, tables_dir)
     raw_gate = {"oil_production": ["production_tape"], "lease_operators": ["lease_register_tape", "organization_tape"], "wells": ["wellbore_tape"]}
-    for tape in raw_gate[name]:
-        ts.raw_tables(tape)
-    built = getattr(TapeSet(spark, tables_dir, gate=False), name)
-    return _enforced(spark, quality.quality_report(built, contract), name)
+    ts.gate_raw(*raw_gate[name])
+    checked = _enforced(spark, quality.quality_report(ts.build(name), contract), name)
+    ts.release()
+    return checked
 
 
 def validate_oil_production(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +319,90 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _enforced(spark, quality.combined_report(parts), "quality report")
 
 
+def quality_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and value that breaks a rule of the eleven contracts; never raises for them.
+
+    Raw rows are named by file and position, curated rows by their key.
+    """
+    ts = TapeSet(spark, tables_dir, gate=False)
+    position = F.concat_ws(":", "source_file", "record_index")
+    parts = [
+        quality.failing_rows(ts.ingested(tape).tables[c.table], c, position)
+        for tape, raw in contracts.RAW_CONTRACTS.items()
+        for c in raw
+    ]
+    for name, contract in CURATED_CONTRACTS.items():
+        rows = ts.build(name)
+        key = next(r.columns for r in contract.rules if r.rule == "unique")
+        parts.append(quality.failing_rows(rows, contract, quality.joined_text(rows, key)))
+    return quality.combined_report(parts)
+
+
+# Leases and operators over time --------------------------------------------------------------------
+
+
+def production_month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, leases with and without a report, over the production tape and its later deliveries."""
+    tapes = [ingest.ingest_production(read_records(spark, tables_dir, t)).tables for t in ("production_tape", "production_update_tape")]
+    cycles, reported = (tapes[0][t].unionByName(tapes[1][t]) for t in ("cycle", "production"))
+    return history.build_month_completeness(cycles, reported)
+
+
+def production_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lease-month beside a year earlier, its trailing twelve months and its total to date."""
+    return history.build_production_trends(TapeSet(spark, tables_dir).oil_production)
+
+
+def report_filing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and how often the report of each lease-month was posted."""
+    tables = TapeSet(spark, tables_dir, gate=False).production.tables
+    return history.build_filing_history(tables["production"], tables["prev_production"])
+
+
+def operator_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operators by leases, wells, production, overproduced lease-months and idle wells."""
+    ts = TapeSet(spark, tables_dir)
+    built = ts.curated("oil_production", "lease_operators", "wells")
+    return history.build_operator_scorecard(built["oil_production"], built["lease_operators"], built["wells"])
+
+
+# Publishing for the warehouse ----------------------------------------------------------------------
+
+
+def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the production fact and its four dimensions; returns the fact joined to them.
+
+    Raises when a key of the fact does not find exactly one member.
+    """
+    ts = TapeSet(spark, tables_dir)
+    built = ts.curated("oil_production", "lease_operators", "wells")
+    tables = star_schema.build_star_schema(built["oil_production"], built["lease_operators"], ts.lease_county, ts.districts)
+    folder = fresh_folder(spark, "star-schema")
+    database = refresh.RefreshTargets(folder).warehouse_database
+    catalog.ensure_database(spark, database, f"{folder}/warehouse")
+    stored = {name: catalog.written(rows, f"{folder}/checked/{name}") for name, rows in tables.items()}
+    ts.release()
+    unresolved = {name: n for name, n in star_schema.unresolved_keys(stored).items() if n}
+    if unresolved:
+        raise ValueError(f"keys of fact_production without exactly one member: {unresolved}")
+    catalog.write_tables(stored, database, f"{folder}/warehouse")
+    return star_schema.joined_fact(stored)
+
+
+def ingest_to_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes oil_production by report month, then replaces the months that later deliveries touch."""
+    ts = TapeSet(spark, tables_dir)
+    table = deliveries.MonthlyTable(spark, fresh_folder(spark, "production-by-month"))
+    table.create(ts.oil_production)
+    ts.release()
+    checked = deliveries.check_deliveries(read_records(spark, tables_dir, "production_update_tape"))
+    for r in checked.rejected.toLocalIterator():
+        logger.warning("delivery %s set aside: %s", r["source_file"], r["reason"])
+    table.upsert(catalog.written(deliveries.latest_rows(checked.rows), f"{table.folder}/delivered"))
+    checked.release()
+    return table.read()
+
+
 # Profiles ------------------------------------------------------------------------------------------
 
 

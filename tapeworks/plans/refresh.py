@@ -20,12 +20,7 @@ from pyspark.sql import types as T
 from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE
 from tapeworks.operators.quality import enforce, quality_report
 from tapeworks.plans import contracts, curated
-from tapeworks.plans.ingest import (
-    ingest_lease_register,
-    ingest_organizations,
-    ingest_production,
-    ingest_wellbores,
-)
+from tapeworks.plans.ingest import INGESTS
 from tapeworks.plans.tapes import district_lookup
 from tapeworks.plans.views import VIEW_NAMES, ViewTables, view_sql
 from tapeworks.session import fresh_folder
@@ -94,11 +89,17 @@ def refresh_all(
     counts: dict[str, int] = {}
 
     # Raw tables: decode each tape once, gate on its hard rules, then stage it.
+    sizes = {"production_tape": {"block_size": block_size}, "wellbore_tape": {"block_size": block_size}}
     ingests = [
-        ("production_tape", ingest_production(read_records(spark, tables_dir, "production_tape"), block_size=block_size)),
-        ("lease_register_tape", ingest_lease_register(read_records(spark, tables_dir, "lease_register_tape"))),
-        ("organization_tape", ingest_organizations(read_records(spark, tables_dir, "organization_tape"))),
-        ("wellbore_tape", ingest_wellbores(read_records(spark, tables_dir, "wellbore_tape"), block_size=block_size)),
+        (
+            tape_name,
+            ingest(
+                read_records(spark, tables_dir, tape_name),
+                keep_decoded=lambda df, name=tape_name: catalog.written(df, f"{targets.folder}/decoded/{name}"),
+                **sizes.get(tape_name, {}),
+            ),
+        )
+        for tape_name, ingest in INGESTS.items()
     ]
     for tape_name, ing in ingests:
         enforce(contracts.raw_report(ing.tables, contracts.RAW_CONTRACTS[tape_name]), label=tape_name)
@@ -107,6 +108,7 @@ def refresh_all(
             outputs["production_key_counts"] = ing.census
         counts.update(_stage(spark, targets, outputs))
         if tape_name != "production_tape":
+            _stage(spark, targets, {f"{tape_name}_key_counts": ing.census})
             ing.release()
     production = ingests[0][1]
 

@@ -106,7 +106,8 @@ class TapeSet:
 
     # Curated tables ----------------------------------------------------------------------------
 
-    def _build(self, name: str) -> DataFrame:
+    def build(self, name: str) -> DataFrame:
+        """A curated table as it is published, before its own gate."""
         if name == "oil_production":
             ing = self.ingested("production_tape")
             if self.gate:
@@ -139,7 +140,7 @@ class TapeSet:
             if self.gate:
                 gated = self.__dict__.setdefault("_gated", set())
                 tapes = [t for t in dict.fromkeys(t for n in pending for t in CURATED_SOURCES[n]) if t not in gated]
-                fresh = {n: self._build(n).persist(StorageLevel.MEMORY_AND_DISK) for n in pending}
+                fresh = {n: self.build(n).persist(StorageLevel.MEMORY_AND_DISK) for n in pending}
                 parts = [self.raw_report(t) for t in tapes]
                 parts += [quality_report(fresh[n], CURATED_CONTRACTS[n]) for n in pending]
                 rows = combined_report(parts).collect()
@@ -148,7 +149,7 @@ class TapeSet:
                 gated.update(tapes)
                 enforce([r for r in rows if r["table_name"] not in raw_names], label="+".join(pending))
             else:
-                fresh = {n: self._build(n) for n in pending}
+                fresh = {n: self.build(n) for n in pending}
             built.update(fresh)
         return {n: built[n] for n in names}
 

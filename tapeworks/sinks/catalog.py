@@ -58,6 +58,12 @@ def write_parquet(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str
     return paths
 
 
+def written(df: DataFrame, location: str) -> DataFrame:
+    """Write rows as Parquet to a new folder and read them back, so that later steps start there."""
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def publish_parquet(spark: SparkSession, source: str, target_uri: str) -> str:
     """Copy a Parquet table to another Hadoop-compatible location (object store or file)."""
     spark.read.parquet(source).write.mode("errorifexists").parquet(target_uri)

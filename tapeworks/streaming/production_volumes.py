@@ -1,230 +1,136 @@
-"""Production tape volumes as a stream, upserted into the lease-month fact table.
+"""Production volumes as a stream, upserted into the lease-month fact table.
 
 Each file arriving in the input folder is one complete volume (one
-``source_file``) of production records. A Structured Streaming query reads
-the folder and hands every micro-batch to :class:`VolumeUpserter`, which
-
-1. decodes the batch with keys inherited within each volume alone,
-2. checks every volume against the raw production contracts and sets aside
-   volumes that fail a hard rule (they are listed in the ``rejected`` log),
-3. shapes the accepted volumes as ``oil_production`` rows, keeping per
-   (district, lease, month) the row of the latest volume by name, and
-4. rewrites only the report months the batch touches: old rows of those
-   months whose key is not in the batch, plus the batch's rows, so the cost
-   of a volume follows the volume, not the whole history.
-
-Exactly-once: the stream's checkpoint records which files each batch read,
-and every batch commits by creating ``commits/<batch id>`` exclusively after
-its state folder is complete. A batch replayed after a restart finds its
-commit and does nothing, and a batch that died before committing left only an
-orphan folder that no commit points to. Every state folder is new, so nothing
-is ever overwritten.
+``source_file``) of production records. Every micro-batch is decoded and
+checked volume by volume (see :mod:`tapeworks.plans.deliveries`), and the rows
+of accepted volumes are appended to a history that keeps each row's volume.
+Volumes that break a hard rule are noted there with the reason. The current
+state is the row of the latest volume per lease-month, taken when reading, so
+the cost of a batch follows its volumes and the order of arrival is free.
+
+Each volume counts once, whenever the stream stops: a batch is one Parquet
+write into a folder of its own, complete when Spark has left its success
+marker. A replayed batch finds the complete folder and does nothing; without
+one it writes a new folder, and the unfinished one is never read.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tapeworks.operators.quality import ContractViolation, enforce
-from tapeworks.plans import contracts, curated
-from tapeworks.plans.ingest import ingest_production
+from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE
+from tapeworks.plans.curated import OIL_PRODUCTION_COLUMNS
+from tapeworks.plans.deliveries import KEYS, OIL_PRODUCTION_SCHEMA, check_deliveries, latest_rows
 from tapeworks.sources.tape_tables import RECORD_SCHEMA
 
 logger = logging.getLogger(__name__)
 
-KEYS = ["district_code", "lease_nbr", "report_month"]
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("district_code", T.StringType()),
-        T.StructField("lease_nbr", T.StringType()),
-        T.StructField("report_month", T.DateType()),
-        T.StructField("oil_production_bbl", T.LongType()),
-        T.StructField("casinghead_gas_mcf", T.LongType()),
-        T.StructField("casinghead_gas_lift_mcf", T.LongType()),
-        T.StructField("oil_allowable_cycle_bbls", T.LongType()),
-        T.StructField("present_oil_status_bbl", T.LongType()),
-        T.StructField("is_corrected_report", T.BooleanType()),
-        T.StructField("is_filed_by_edi", T.BooleanType()),
-        T.StructField("rrc_district_id", T.StringType()),
-    ]
-)
-
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("accepted", T.ArrayType(T.StringType())),
-        T.StructField("rejected", T.StringType()),
-        T.StructField("months", T.StringType()),
-    ]
-)
-
-MONTH_PARTITION = "__month"
-
-
-class StateStore:
-    """Versioned state folders plus a commit log, both written with Spark.
-
-    The state is kept per report month: a batch rewrites only the months its
-    rows touch, into a new folder partitioned by month, and its commit maps
-    every month to the folder holding that month's current rows. A commit is
-    a one-row JSON table at ``commits/<batch id>``, written with mode
-    ``errorifexists`` after the batch's folder is complete; the newest commit
-    names the current state.
-    """
+HISTORY_SCHEMA = f"source_file string, reason string, {OIL_PRODUCTION_SCHEMA}"
+LOGGED = ["oil_production_bbl", "casinghead_gas_mcf", "present_oil_status_bbl"]
+# Rows the stream starts from count as older than every volume.
+BASE = ""
+
+
+class VolumeHistory:
+    """The rows of every applied volume, one folder per batch below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> list:
-        try:
-            rows = (
-                self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/commits")
-                .collect()
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r["batch_id"])
-
-    def committed(self, batch_id: int) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._commits())
-
-    def latest(self) -> dict | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        last = commits[-1]
-        return {
-            "state": last["state"],
-            "accepted": list(last["accepted"] or []),
-            "rejected": json.loads(last["rejected"] or "[]"),
-            "months": json.loads(last["months"] or "{}"),
-        }
-
-    def commit(self, batch_id: int, record: dict) -> None:
-        row = [
-            (
-                batch_id,
-                record["state"],
-                record["accepted"],
-                json.dumps(record["rejected"]),
-                json.dumps(record["months"]),
-            )
-        ]
-        (
-            self.spark.createDataFrame(row, COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/commits/{batch_id:020d}")
-        )
-
-    def new_folder(self, batch_id: int) -> str:
-        return f"{self.root}/state/{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-
-    def state(self, months: list[str] | None = None) -> DataFrame:
-        """Current rows, optionally only those of the given months (as ``YYYY-MM-DD``)."""
-        latest = self.latest()
-        manifest = {} if latest is None else latest["months"]
-        paths = [path for month, path in sorted(manifest.items()) if months is None or month in months]
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
-
-    def rejected(self) -> list[dict]:
-        latest = self.latest()
-        return [] if latest is None else latest["rejected"]
-
-
-class VolumeUpserter:
-    """The ``foreachBatch`` function: validate volumes, upsert their rows, commit."""
-
-    def __init__(self, store: StateStore, block_size: int | None = None):
-        self.store = store
-        self.block_size = block_size
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.committed(batch_id):
-            logger.info("batch %s already applied", batch_id)
-            return
-        previous = self.store.latest() or {"rejected": [], "months": {}}
-        kwargs = {} if self.block_size is None else {"block_size": self.block_size}
-        ing = ingest_production(batch, **kwargs)
-        volumes = sorted(r[0] for r in batch.select("source_file").distinct().collect())
-        accepted, rejected = [], list(previous.get("rejected", []))
-        for volume in volumes:
-            tables = {k: v.where(F.col("source_file") == volume) for k, v in ing.tables.items()}
-            try:
-                enforce(contracts.raw_report(tables, contracts.RAW_CONTRACTS["production_tape"]), label=volume)
-                accepted.append(volume)
-            except ContractViolation as exc:
-                logger.warning("volume %s set aside: %s", volume, exc)
-                rejected.append({"source_file": volume, "batch": batch_id, "reason": str(exc)})
-
-        months = dict(previous.get("months", {}))
-        folder = self.store.new_folder(batch_id)
-        if accepted:
-            production = ing.tables["production"].where(F.col("source_file").isin(*accepted))
-            cycle = ing.tables["cycle"].where(F.col("source_file").isin(*accepted))
-            keys = curated.MONTH_KEYS
-            paired = production.alias("p").join(cycle.alias("c"), [*keys, "source_file"], "inner")
-            latest_first = Window.partitionBy(*keys).orderBy(F.desc("source_file"))
-            newest = paired.withColumn("__rank", F.row_number().over(latest_first)).where(F.col("__rank") == 1)
-            rows = curated.oil_production_rows(newest).persist()
-            touched = sorted(str(r[0]) for r in rows.select("report_month").distinct().collect())
-            if touched:
-                kept = self.store.state(touched).join(rows.select(*KEYS), KEYS, "left_anti")
-                changed = kept.unionByName(rows)
-                (
-                    changed.withColumn(MONTH_PARTITION, F.date_format("report_month", "yyyy-MM-dd"))
-                    .write.mode("errorifexists")
-                    .partitionBy(MONTH_PARTITION)
-                    .parquet(folder)
-                )
-                months.update({m: f"{folder}/{MONTH_PARTITION}={m}" for m in touched})
-            rows.unpersist()
-        record = {"state": folder, "accepted": accepted, "rejected": rejected, "months": months}
-        self.store.commit(batch_id, record)
-        ing.release()
-
-
-def upsert_production_volumes(
+    def _complete(self, batch: str) -> list[str]:
+        """Folders with a success marker; ``batch`` may be ``*``. Only names are listed."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/applied/{batch}/*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
+
+    def applied(self, batch: str) -> bool:
+        return bool(self._complete(batch))
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        rows.write.mode("errorifexists").parquet(f"{self.root}/applied/{batch}/{uuid.uuid4().hex}")
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the state before the first volume, unless an earlier run has done so."""
+        if not self.applied("base"):
+            self.append("base", rows.select(F.lit(BASE).alias("source_file"), F.lit(None).cast("string").alias("reason"), "*"))
+
+    def _entries(self) -> DataFrame:
+        folders = self._complete("*")
+        if not folders:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
+
+    def rows(self) -> DataFrame:
+        return self._entries().where(F.col("reason").isNull()).drop("reason")
+
+    def state(self) -> DataFrame:
+        """One row per lease-month, that of its latest volume."""
+        return latest_rows(self.rows())
+
+    def rejected(self) -> DataFrame:
+        """Volumes set aside, with the rules they break."""
+        return self._entries().where(F.col("reason").isNotNull()).select("source_file", "reason")
+
+    def changes(self) -> DataFrame:
+        """Lease-months that a volume added or restated, with the figures before and after."""
+        in_order = Window.partitionBy(*KEYS).orderBy("source_file")
+        whole = F.struct(*[c for c in OIL_PRODUCTION_COLUMNS if c not in KEYS])
+        steps = self.rows().withColumn("new", whole).withColumn("old", F.lag("new").over(in_order))
+        changed = steps.where((F.col("source_file") != BASE) & ~F.col("new").eqNullSafe(F.col("old")))
+        figures = [c for name in LOGGED for c in (F.col(f"old.{name}").alias(f"old_{name}"), F.col(name))]
+        change = F.when(F.col("old").isNull(), "new").otherwise("restated").alias("change")
+        return changed.select("source_file", *KEYS, change, *figures)
+
+
+def apply_volumes(
     spark: SparkSession,
     incoming: str,
-    state_root: str,
+    root: str,
     *,
-    volumes_per_batch: int = 1,
-    block_size: int | None = None,
-    run_until_idle: bool = True,
-) -> DataFrame:
-    """Apply every volume in ``incoming`` to the state at ``state_root``; returns the state.
-
-    The stream's checkpoint lives in ``state_root/checkpoint``, so calling
-    this again after a stop resumes with the next unapplied volume.
+    base: DataFrame | None = None,
+    volumes_per_batch: int = 64,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> VolumeHistory:
+    """Apply every volume that has arrived in ``incoming`` to the history at ``root``.
+
+    The stream's checkpoint lives in ``root`` too, so calling this again, also
+    after a stop, goes on with the volumes not applied yet. ``base`` holds the
+    lease-month rows to start from.
     """
-    store = StateStore(spark, state_root)
-    stream = (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", volumes_per_batch)
-        .parquet(incoming)
-    )
-    writer = (
-        stream.writeStream.foreachBatch(VolumeUpserter(store, block_size))
-        .option("checkpointLocation", f"{state_root}/checkpoint")
+    history = VolumeHistory(spark, root)
+    if base is not None:
+        history.start_from(base)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:020d}"
+        if history.applied(name):
+            logger.info("batch %s is already applied", batch_id)
+            return
+        checked = check_deliveries(batch, block_size=block_size)
+        history.append(name, checked.rows.unionByName(checked.rejected, allowMissingColumns=True))
+        checked.release()
+
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", volumes_per_batch).parquet(incoming)
+    (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{history.root}/checkpoint")
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    query = writer.start()
-    if run_until_idle:
-        query.awaitTermination()
-    return store.state()
+    return history
+
+
+def upsert_production_volumes(spark: SparkSession, incoming: str, root: str, **options) -> DataFrame:
+    """The lease-month rows after every volume in ``incoming``; options as in :func:`apply_volumes`."""
+    return apply_volumes(spark, incoming, root, **options).state()
+
+
+def log_production_changes(spark: SparkSession, incoming: str, root: str, base: DataFrame, **options) -> DataFrame:
+    """What each volume in ``incoming`` adds to or restates in ``base`` and the volumes before it."""
+    return apply_volumes(spark, incoming, root, base=base, **options).changes()

@@ -3,7 +3,7 @@
 from ebcdic_records import packed, record, text
 
 from tapeworks.session import fresh_folder
-from tapeworks.streaming.production_volumes import StateStore, upsert_production_volumes
+from tapeworks.streaming.production_volumes import VolumeHistory, log_production_changes, upsert_production_volumes
 
 
 def _volume(oil: int, duplicate_root: bool = False):
@@ -29,7 +29,30 @@ def test_upsert_order_rejection_and_restart(spark):
     _write_volume(spark, incoming, "V3.ebc", _volume(300, duplicate_root=True))
     state = upsert_production_volumes(spark, f"{incoming}/*", f"{run}/state").collect()
     assert [(r.lease_nbr, r.oil_production_bbl, r.is_filed_by_edi) for r in state] == [("000001", 200, True)]
-    store = StateStore(spark, f"{run}/state")
-    assert [r["source_file"] for r in store.rejected()] == ["V3.ebc"]
+    rejected = VolumeHistory(spark, f"{run}/state").rejected().collect()
+    assert [(r.source_file, r.reason) for r in rejected] == [("V3.ebc", "root unique source_file+district_code+lease_nbr")]
     again = upsert_production_volumes(spark, f"{incoming}/*", f"{run}/state").collect()
     assert again == state
+
+
+def test_stop_in_the_middle_of_a_write(spark):
+    run = fresh_folder(spark, "stream-test")
+    _write_volume(spark, f"{run}/incoming", "V1.ebc", _volume(100))
+    # What a stop leaves behind: rows of the first batch, but no success marker.
+    half = spark.sql("SELECT 'V1.ebc' AS source_file, '01' AS district_code, '000009' AS lease_nbr, DATE'2024-01-01' AS report_month")
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{run}/state/applied/{0:020d}/stopped")
+    state = upsert_production_volumes(spark, f"{run}/incoming/*", f"{run}/state").collect()
+    assert [(r.lease_nbr, r.oil_production_bbl) for r in state] == [("000001", 100)]
+
+
+def test_change_log(spark):
+    run = fresh_folder(spark, "stream-test")
+    incoming = f"{run}/incoming"
+    # Made-up deliveries: an unchanged one, a restated one, and the same again.
+    for name, oil in (("W1.ebc", 100), ("W2.ebc", 50), ("W3.ebc", 50)):
+        _write_volume(spark, incoming, name, _volume(oil))
+    _write_volume(spark, f"{run}/before", "V1.ebc", _volume(100))
+    base = upsert_production_volumes(spark, f"{run}/before/*", f"{run}/base")
+    for _ in range(2):
+        log = log_production_changes(spark, f"{incoming}/*", f"{run}/state", base, volumes_per_batch=1).collect()
+        assert [(r.source_file, r.change, r.old_oil_production_bbl, r.oil_production_bbl) for r in log] == [("W2.ebc", "restated", 100, 50)]
