@@ -7,7 +7,7 @@ import decimal
 import math
 from collections import Counter
 
-TAPE_TABLES = ("production_tape", "lease_register_tape", "organization_tape", "wellbore_tape")
+TAPE_TABLES = ("production_tape", "lease_register_tape", "organization_tape", "wellbore_tape", "production_update_tape")
 
 
 def _norm(value):

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tapeworks.operators.quality import ContractViolation, enforce, quality_report
 from tapeworks.plans import contracts
 
@@ -85,7 +87,7 @@ def test_curated_rules(spark):
     op = spark.createDataFrame(
         [("01", "000001", "2024-01-01", 1, 1, None), ("01", "000001", "2024-01-01", 1, 1, "1")],
         "district_code string, lease_nbr string, report_month string, oil_production_bbl bigint, casinghead_gas_mcf bigint, rrc_district_id string",
-    )
+    ).withColumn("report_month", F.col("report_month").cast("date"))
     report = _report(op, contracts.OIL_PRODUCTION)
     assert report[("unique", "district_code+lease_nbr+report_month")].failed_rows == 2
     assert report[("not_null", "rrc_district_id")].failed_rows == 1
