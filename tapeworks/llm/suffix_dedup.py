@@ -231,7 +231,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     copies = marked.filter("copy").select("id", begin.cast("long").alias("begin"), stop.cast("long").alias("stop")).filter(F.col("stop") - F.col("begin") >= LENGTH)
     open_places = marked.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
     open_places = written(open_places, "open-anchors")
-    strings = surroundings(texts.join(broadcast_if_small(open_places, "places"), "id"))
+    strings = surroundings(texts.join(open_places, "id"))
     found = copies.union(compared(strings)).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("found"))
 
     def join(done, r):
