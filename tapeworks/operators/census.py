@@ -24,29 +24,11 @@ def percent_share(part: Column, whole: Column, places: int = 2) -> Column:
     return F.rint(part.cast("double") * F.lit(100.0) / whole.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
-def record_type_census(
-    typed_records: DataFrame,
-    names: Mapping[str, str],
-    type_column: str = "record_type",
-) -> DataFrame:
-    """One row per type key: ``key, count, segment, pct``, most frequent first.
-
-    The count is a partial-then-final aggregation, so the shuffle carries at
-    most one row per key and map task; the percent is a window over that small
-    result (one row per distinct key).
-    """
-    counts = typed_records.groupBy(F.col(type_column).alias("key")).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select(
-        "key",
-        "count",
-        segment_name(F.col("key"), names).alias("segment"),
-        percent_share(F.col("count"), total).alias("pct"),
-    ).orderBy(F.desc("count"), "key")
-
-
 def census_from_counts(counts: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Census rows from per-(file, key) counts, summed over files."""
+    """One row per type key, most frequent first: ``key, count, segment, pct``, from per-(file, key) counts.
+
+    The percent is a window over one row per distinct key.
+    """
     per_key = counts.groupBy("key").agg(F.sum("count").alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return per_key.select(

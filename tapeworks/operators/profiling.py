@@ -53,23 +53,40 @@ def value_range(df: DataFrame, table_name: str, column_name: str, value: Column)
     )
 
 
-def frequencies(df: DataFrame, table_name: str, column_name: str, value: Column | None = None) -> DataFrame:
-    """``table_name, column_name, value, count`` with null as a value of its own."""
-    v = F.col(column_name) if value is None else value
-    return df.groupBy(v.cast("string").alias("value")).agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit(table_name).alias("table_name"), F.lit(column_name).alias("column_name"), "value", "count"
-    )
+def frequencies(df: DataFrame, values: Sequence[tuple[str, str]], only: Mapping[str, Column] | None = None) -> DataFrame:
+    """``table_name, column_name, value, count`` for (table name, column) pairs; null is a value of its own.
+
+    ``df`` is read and grouped once for all columns; equal values are combined
+    before the shuffle. ``only`` names the rows that count under a table name.
+    """
+    conditions = dict(only or {})
+
+    def pair(table_name: str, column_name: str) -> Column:
+        found = F.struct(
+            F.lit(table_name).alias("table_name"), F.lit(column_name).alias("column_name"), F.col(column_name).cast("string").alias("value")
+        )
+        return F.when(conditions[table_name], found) if table_name in conditions else found
+
+    pairs = df.select(F.explode(F.array(*[pair(t, c) for t, c in values])).alias("pair")).where(F.col("pair").isNotNull())
+    return pairs.select("pair.*").groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def duplicates(df: DataFrame, table_name: str, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows, surplus rows by key and surplus rows by whole row (nulls compare equal)."""
+    """Rows, surplus rows by key and surplus rows by whole row (nulls compare equal).
+
+    Equal rows are counted first and the counts added up by key, so no row is
+    copied before a shuffle. ``keys`` must not be among the ignored columns.
+    """
     row_cols = [c for c in df.columns if c not in set(ignore)]
-    return df.agg(
+    different = df.groupBy(*row_cols).agg(F.count(F.lit(1)).alias("__rows"))
+    by_key = different.groupBy(*keys).agg(F.sum("__rows").alias("__rows"), F.count(F.lit(1)).alias("__different"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return by_key.agg(
         F.lit(table_name).alias("table_name"),
         F.lit("+".join(keys)).alias("key_columns"),
-        F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("key_surplus"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*row_cols))).alias("row_surplus"),
+        total("__rows").alias("rows"),
+        (total("__rows") - F.count(F.lit(1))).alias("key_surplus"),
+        (total("__rows") - total("__different")).alias("row_surplus"),
     )
 
 

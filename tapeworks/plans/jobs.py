@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.operators import quality
+from tapeworks.operators.profiling import first_rows
 from tapeworks.plans import contracts, deliveries, history, ingest, profiles, refresh, reports, star_schema
 from tapeworks.plans.tapeset import CURATED_CONTRACTS, TapeSet
 from tapeworks.session import fresh_folder
@@ -120,6 +121,11 @@ def wells_by_lease(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wells_by_lease(ts.wells, ts.lease_operators, ts.districts)
 
 
+def largest_leases(spark: SparkSession, tables_dir: str, n: int = 25) -> DataFrame:
+    """The ``n`` leases with the most wells, with their district and operator; ties by lease id."""
+    return first_rows(wells_by_lease(spark, tables_dir), n, F.desc("wells"), "lease_id")
+
+
 def well_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.well_map_points(TapeSet(spark, tables_dir).wells_enriched)
 

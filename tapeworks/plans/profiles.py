@@ -44,16 +44,18 @@ def decoded(ts: TapeSet, name: str) -> DataFrame:
 
 
 def audit_record_counts(ts: TapeSet) -> DataFrame:
-    """Per volume: bytes over record length, the remainder, and agreement with the census."""
+    """Per volume: bytes over record length, the remainder, and agreement with the census.
+
+    Sizes come from the records, counts from the census that ingestion takes,
+    so that a record lost or repeated on the way there shows.
+    """
     parts = []
     for tape in TAPES.values():
-        counts = ts.records(tape.name).groupBy("source_file").agg(
-            F.sum(F.length("record")).cast("long").alias("file_bytes"),
-            F.count(F.lit(1)).alias("census_records"),
-        )
+        sizes = ts.records(tape.name).groupBy("source_file").agg(F.sum(F.length("record")).cast("long").alias("file_bytes"))
+        census = ts.ingested(tape.name).counts.groupBy("source_file").agg(F.sum("count").alias("counted"))
         length = F.lit(tape.record_length)
         parts.append(
-            counts.select(
+            sizes.join(census, "source_file", "left").withColumn("census_records", F.coalesce("counted", F.lit(0))).select(
                 F.lit(tape.name).alias("tape"),
                 "source_file",
                 length.cast("int").alias("record_length"),
@@ -149,21 +151,23 @@ def decoded_organization_dates(ts: TapeSet) -> DataFrame:
 
 
 def profile_frequencies(ts: TapeSet) -> DataFrame:
-    completions = decoded(ts, "wellbore_completions")
-    oil = completions.where(F.col("oil_code") == F.lit("O"))
-    roots = decoded(ts, "wellbore_roots")
-    parts = [
-        prof.frequencies(decoded(ts, "production_cycles"), "production_cycles", "rpt_cycle_key_yymm"),
-        prof.frequencies(decoded(ts, "production_reports"), "production_reports", "posting_year"),
-        prof.frequencies(decoded(ts, "production_roots"), "production_roots", "district_code"),
-        prof.frequencies(decoded(ts, "organizations"), "organizations", "p5_status"),
-        prof.frequencies(roots, "wellbore_roots", "plug_flag"),
-        prof.frequencies(roots, "wellbore_roots", "water_land_code"),
-        prof.frequencies(roots, "wellbore_roots", "field_district"),
-        prof.frequencies(completions, "wellbore_completions", "oil_code"),
-        prof.frequencies(oil, "wellbore_oil_completions", "district_code"),
-        prof.frequencies(oil, "wellbore_oil_completions", "active_inactive_code"),
-    ]
+    """How often each code, status, flag, year and district occurs; every table is grouped once."""
+    columns = {
+        "production_cycles": ["rpt_cycle_key_yymm"],
+        "production_reports": ["posting_year"],
+        "production_roots": ["district_code"],
+        "organizations": ["p5_status"],
+        "wellbore_roots": ["plug_flag", "water_land_code", "field_district"],
+    }
+    parts = [prof.frequencies(decoded(ts, name), [(name, c) for c in listed]) for name, listed in columns.items()]
+    oil = "wellbore_oil_completions"
+    parts.append(
+        prof.frequencies(
+            decoded(ts, "wellbore_completions"),
+            [("wellbore_completions", "oil_code"), (oil, "district_code"), (oil, "active_inactive_code")],
+            only={oil: F.col("oil_code") == F.lit("O")},
+        )
+    )
     return prof.union_all(parts).orderBy(F.desc("count"), F.asc_nulls_first("value"))
 
 

@@ -196,8 +196,6 @@ LEASE_REGISTER = Tape(
                 Field("operator_number", 21, 6),
             ),
         ),
-        # The general filing record; only its effective year is profiled.
-        "p4_info": Layout("02", (Field("effective_year", 19, 4),)),
     },
 )
 

@@ -1,4 +1,4 @@
-"""Session helpers: a local session for development, and the shared work folder.
+"""The shared work folder of a session.
 
 Jobs never create their own session; callers pass one in. On a cluster the
 shared work folder is the one the cluster names in ``spark.checkpoint.dir``.
@@ -14,23 +14,6 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, app_name: str = "tapeworks", shuffle_partitions: int | None = None) -> SparkSession:
-    """A local session configured like the tests and benchmarks run it."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.memory", "8g")
-    )
-    return builder.getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 

@@ -27,14 +27,19 @@ def write_table(df: DataFrame, database: str, name: str, location: str) -> int:
 
     The rows are written to the new location first; only when that write has
     completed is the catalog entry pointed at it, so a failure while writing
-    leaves the previous table in place. Returns the row count of the table as
-    now registered.
+    leaves the previous table in place. An entry with the same columns changes
+    its location in one step, so that readers always find a table; only a
+    change of columns drops the entry and makes a new one. Returns the row
+    count of the table as now registered.
     """
     spark = df.sparkSession
     qualified = f"`{database}`.`{name}`"
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=df.schema)
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.table(qualified).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=df.schema)
     rows = spark.table(qualified).count()
     logger.info("wrote %s: %s rows", qualified, f"{rows:,}")
     return rows

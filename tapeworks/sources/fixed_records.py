@@ -10,8 +10,9 @@ buffer without a per-record Python loop.
 
 Options:
 
-* ``path``: a file or a folder of files (not recursive); local paths or any
-  URI that ``pyarrow.fs`` understands;
+* ``path``: a file or a folder of files (not recursive); any URI that
+  ``pyarrow.fs`` understands. A path without a scheme is local, except through
+  :func:`read_fixed_records`, which looks in the session's default file system;
 * ``record_length``: bytes per record (required);
 * ``split_bytes``: target bytes per task, rounded down to whole records
   (default 128 MiB);
@@ -191,6 +192,12 @@ class FixedRecordSource(DataSource):
         return FixedRecordReader(dict(self.options))
 
 
+def qualified(spark, path: str) -> str:
+    """``path`` with its scheme; one without lies in the session's default file system, as for Spark's own readers."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def read_fixed_records(spark, path: str, record_length: int, **options):
     """Read flat fixed-length record files at ``path`` as ``source_file, record_index, record``."""
     spark.dataSource.register(FixedRecordSource)
@@ -198,4 +205,4 @@ def read_fixed_records(spark, path: str, record_length: int, **options):
     for key, value in options.items():
         if value is not None:
             reader = reader.option(key, value)
-    return reader.load(path)
+    return reader.load(qualified(spark, path))

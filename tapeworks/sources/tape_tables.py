@@ -27,8 +27,3 @@ def table_path(folder: str, name: str) -> str:
 def read_records(spark: SparkSession, folder: str, tape_name: str) -> DataFrame:
     """Read one tape's record table from ``folder`` with its declared schema."""
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, tape_name))
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read any named Parquet table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))

@@ -9,7 +9,8 @@ from tapeworks.plans import refresh
 from tapeworks.plans.scans import load_parquet_tables
 from tapeworks.plans.views import VIEW_NAMES
 from tapeworks.session import fresh_folder
-from tapeworks.sources.fixed_records import filesystem, plan_splits, read_fixed_records
+from tapeworks.sinks import catalog
+from tapeworks.sources.fixed_records import filesystem, plan_splits, qualified, read_fixed_records
 
 
 def _write(folder, name, data: bytes):
@@ -50,6 +51,26 @@ def test_flat_file_round_trip(spark, sf001):
     assert scanned.exceptAll(table).count() == 0 and table.exceptAll(scanned).count() == 0
 
 
+def test_paths_without_scheme_lie_in_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    assert qualified(spark, "/tapes") == "file:/tapes"
+    try:
+        settings.set("fs.defaultFS", "hdfs://127.0.0.1:8020")
+        assert qualified(spark, "/tapes") == "hdfs://127.0.0.1:8020/tapes"
+        assert qualified(spark, "file:/tapes") == "file:/tapes"
+    finally:
+        settings.set("fs.defaultFS", usual)
+
+
+def test_replaced_table_shows_the_new_rows(spark):
+    folder, database = fresh_folder(spark, "replace-test"), f"replace_{uuid.uuid4().hex[:6]}"
+    catalog.ensure_database(spark, database, f"{folder}/database")
+    for i, rows in enumerate([spark.range(3), spark.range(5, 7), spark.range(1).selectExpr("CAST(id AS STRING) AS name")]):
+        assert catalog.write_table(rows, database, "t", f"{folder}/t{i}") == rows.count()
+        assert sorted(spark.table(f"{database}.t").collect()) == sorted(rows.collect())
+
+
 @pytest.fixture(scope="module")
 def published(spark, sf001):
     targets = refresh.RefreshTargets(
