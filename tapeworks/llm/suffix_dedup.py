@@ -16,6 +16,9 @@ document with a smaller id or further ahead in the same one, is removed.
    common prefixes of neighbours. Strings with a common prefix of 100 bytes are
    equal. As equal strings are aligned at their anchor, a round orders one suffix
    per string, and the shuffle's sorted files feed the rounds in sequence.
+4. An anchor in very many different surroundings, such as a common footer, is
+   never brought together: its 100-byte strings are hashed, and the earliest
+   start of every hash is found by an aggregation.
 
 Defined results: a null text is empty; a text under 100 bytes loses nothing;
 rows without doc_id lose nothing and are compared with nothing; repeated rows of
@@ -41,7 +44,7 @@ GRAM = 32
 REACH = LENGTH - GRAM
 WIDTH = 2 * REACH + GRAM
 PAD = 256
-#: Strings ordered together, unless one anchor alone has more.
+#: Strings ordered together; those of an anchor that alone has more are compared by hash.
 TOGETHER = 20_000
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
@@ -214,6 +217,18 @@ def compared(strings: DataFrame) -> DataFrame:
     return strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"id {kind}, begin bigint, stop bigint")
 
 
+def compared_by_hash(strings: DataFrame) -> DataFrame:
+    """The same ranges as ``compared``, without bringing the strings of an anchor together."""
+    first, last = F.greatest(F.lit(0), REACH - F.col("place")), F.least(F.lit(REACH), F.col("size") - F.col("place") + (REACH - LENGTH))
+    starts = strings.select("id", "place", "string", F.explode(F.sequence(first, last)).alias("column"))
+    piece = F.col("string").substr(F.col("column") + 1, F.lit(LENGTH))
+    starts = starts.select("id", "place", (F.col("place") - REACH + F.col("column")).cast("long").alias("begin"), F.xxhash64(piece).alias("code"), F.xxhash64(F.lit(1), piece).alias("check"))
+    here = F.struct("id", "begin")
+    earliest = starts.groupBy("code", "check").agg(F.min(here).alias("earliest"), F.max(here).alias("latest")).filter("earliest < latest").drop("latest")
+    again = starts.join(broadcast_if_small(written(earliest, "earliest-strings")), ["code", "check"]).filter(here > F.col("earliest"))
+    return again.groupBy("id", "place").agg(F.min("begin").alias("begin"), (F.max("begin") + LENGTH).alias("stop")).drop("place")
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``id`` and the disjoint, ordered ``ranges`` (begin, stop) of repeated bytes, for different texts of unlike ids."""
     by_anchor, by_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
@@ -231,8 +246,16 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     copies = marked.filter("copy").select("id", begin.cast("long").alias("begin"), stop.cast("long").alias("stop")).filter(F.col("stop") - F.col("begin") >= LENGTH)
     open_places = marked.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
     open_places = written(open_places, "open-anchors")
+    crowded = marked.filter("NOT copy").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > TOGETHER).select("anchor")
+    crowded = written(crowded, "crowded-anchors")
     strings = surroundings(texts.join(open_places, "id"))
-    found = copies.union(compared(strings)).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("found"))
+    if crowded.isEmpty():
+        repeats = compared(strings)
+    else:
+        strings = written(strings, "strings")
+        repeats = compared(strings.join(F.broadcast(crowded), "anchor", "left_anti"))
+        repeats = repeats.union(compared_by_hash(strings.join(F.broadcast(crowded), "anchor", "left_semi")))
+    found = copies.union(repeats).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("found"))
 
     def join(done, r):
         last = F.element_at(done, -1)

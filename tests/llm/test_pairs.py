@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tapeworks.llm import chat_format, decontamination, ngram_join, suffix_dedup
@@ -79,6 +80,25 @@ def test_repeated_strings_equal_plain_removal(docs, texts):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == wanted
 
 
+def test_common_line_is_never_brought_together(spark, monkeypatch):
+    dice = random.Random(8)
+    line = "all rights reserved by the owners of this page, see the terms of use for details"
+    passages = [" ".join(dice.choices(VOCABULARY, k=8)) for _ in range(5)]
+    rows = [(i, " ".join([*dice.choices(VOCABULARY, k=40), line, passages[i % 5] if i % 3 else "", *dice.choices(VOCABULARY, k=40)])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    whole = sorted(suffix_dedup.remove_repeats(docs).collect())
+    assert sum(r.n_removed > 0 for r in whole) > 50
+    most, plain = 20, suffix_dedup.repeated_columns
+
+    def bounded(group, symbols, rank):
+        assert np.bincount(group).max() <= most
+        return plain(group, symbols, rank)
+
+    monkeypatch.setattr(suffix_dedup, "TOGETHER", most)
+    monkeypatch.setattr(suffix_dedup, "repeated_columns", bounded)
+    assert sorted(suffix_dedup.remove_repeats(docs).collect()) == whole
+
+
 def test_contamination_equals_plain_search(spark, docs, texts):
     items = [(1, texts[12][50:250]), (2, "Two WORDS!"), (3, None), (4, "..."), (5, texts[-1][300:420]), (5, texts[-1][300:420])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
