@@ -8,8 +8,9 @@ Jaccard similarity is at least 0.8.
    is the largest that still finds a pair at the threshold with the target recall.
 3. Classes are shuffled on their bands' hashes. Within a bucket, a sketch of the
    MinHash values drops pairs far below the threshold; what remains is joined to
-   candidate groups. A class is compared only with classes not yet in its group,
-   so a bucket of thousands of alike texts costs one pass.
+   candidate groups. A class is compared only with classes not yet in its group.
+   A bucket of very many classes is never brought together: all of them are
+   joined to its smallest id, and the next step tells them apart.
 4. Each group's full shingle sets are compared pair by pair, in blocks that bound
    a task's memory. Tasks return link counts and one link per text that
    joins it to its class, never all pairs.
@@ -100,10 +101,16 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 
 
 def candidate_links(bands: DataFrame, similarity: float, hashes: int = HASHES) -> DataFrame:
-    """Pairs (a, b) that connect all texts whose sketches agree within a bucket."""
+    """Pairs (a, b) that connect all texts whose sketches agree within a bucket.
+
+    In buckets of more than BLOCK_TEXTS texts they connect all texts.
+    """
     least = similarity - SKETCH_ERRORS * (similarity * (1 - similarity) / hashes) ** 0.5
     exploded = bands.select("id", F.explode("bands").alias("band"))
-    shared = exploded.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band"))).filter("n > 1").drop("n")
+    crowded = exploded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least")).filter(F.col("n") > BLOCK_TEXTS)
+    crowded = broadcast_if_small(written(crowded.select("band", "least"), "crowded-bands"))
+    to_least = exploded.join(crowded, "band").select(F.col("id").alias("a"), F.col("least").alias("b")).filter("a != b").distinct()
+    shared = exploded.join(crowded, "band", "left_anti").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band"))).filter("n > 1").drop("n")
     members = shared.join(bands.select("id", "sketch"), "id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +133,7 @@ def candidate_links(bands: DataFrame, similarity: float, hashes: int = HASHES) -
                 yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     kind = bands.schema["id"].dataType.simpleString()
-    return members.repartition("band").sortWithinPartitions("band").mapInArrow(link, f"a {kind}, b {kind}")
+    return members.repartition("band").sortWithinPartitions("band").mapInArrow(link, f"a {kind}, b {kind}").union(to_least)
 
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:

@@ -60,6 +60,20 @@ def test_blocks_lose_no_link(docs, monkeypatch):
     assert sorted(ngram_join.near_duplicates(docs).collect()) == whole
 
 
+def test_large_bucket_is_never_brought_together(docs, monkeypatch):
+    whole = sorted(ngram_join.near_duplicates(docs).collect())
+    most, plain = 3, ngram_join.sorted_groups
+
+    def bounded(batches, keys):
+        for group in plain(batches, keys):
+            assert keys != ["band"] or len(group) <= most
+            yield group
+
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", most)
+    monkeypatch.setattr(ngram_join, "sorted_groups", bounded)
+    assert sorted(ngram_join.near_duplicates(docs).collect()) == whole
+
+
 def test_band_rows_keep_the_recall():
     rows = ngram_join.band_rows(0.8, 0.9999, 120)
     assert 1 - (1 - 0.8**rows) ** (120 // rows) >= 0.9999 > 1 - (1 - 0.8 ** (rows + 1)) ** (120 // (rows + 1))
