@@ -8,6 +8,7 @@ of deliveries is checked and decoded in the same jobs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -20,6 +21,7 @@ from tapeworks.plans import contracts
 from tapeworks.plans.curated import OIL_PRODUCTION_COLUMNS, oil_production_rows
 from tapeworks.plans.history import POSSIBLE_MONTH
 from tapeworks.plans.ingest import Ingested, ingest_production
+from tapeworks.sinks import catalog
 
 KEYS = ["district_code", "lease_nbr", "report_month"]
 OIL_PRODUCTION_SCHEMA = (
@@ -82,42 +84,37 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 
 class MonthlyTable:
-    """Lease-month rows as Parquet partitioned by report month, replaced month by month.
+    """Lease-month rows as a catalog table partitioned by report month, replaced month by month.
 
-    Every change goes to a folder of its own that holds the months it touches;
-    the newest folder that has a month counts. Files are never overwritten,
-    readers of the former version are not disturbed, and a filter on
-    ``report_month`` reads only matching files.
+    Every change goes to a folder of its own that holds the months it touches, and the
+    table's partitions are pointed there. The catalog alone knows which files count, so
+    that any session reads the current rows by the table's name, and a filter on
+    ``report_month`` reads only matching files. Files are never overwritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, database: str, name: str, folder: str):
         self.spark = spark
+        self.database = database
+        self.name = name
         self.folder = folder
-        self.versions: list[tuple[str, list]] = []
-
-    def _write(self, rows: DataFrame, months: list) -> None:
-        path = f"{self.folder}/version-{len(self.versions):06d}"
-        # Rebalancing gives small months one file and splits large ones over tasks.
-        rows.hint("rebalance", "report_month").write.mode("errorifexists").partitionBy("report_month").parquet(path)
-        self.versions.append((path, months))
 
     def create(self, rows: DataFrame) -> None:
-        self._write(rows, [])
+        catalog.create_partitioned_table(self.spark, self.database, self.name, OIL_PRODUCTION_SCHEMA, "report_month", f"{self.folder}/{self.name}")
+        self.replace_months(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the months that ``rows`` touches; rows of other keys stay."""
+    def replace_months(self, rows: DataFrame) -> None:
+        """``rows`` become all rows of the months they hold."""
+        catalog.replace_partitions(rows, self.database, self.name, "report_month", f"{self.folder}/{self.name}-{uuid.uuid4().hex[:12]}")
+
+    def months_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months that ``rows`` hold; only their files are read."""
         months = [r[0] for r in rows.select("report_month").distinct().collect()]
-        if months:
-            kept = self.read().where(F.col("report_month").isin(months)).join(rows.select(*KEYS), KEYS, "left_anti")
-            self._write(kept.unionByName(rows), months)
+        return self.read().where(F.col("report_month").isin(months) if months else F.lit(False))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put in ``rows`` by lease and month; stored rows with other keys stay."""
+        kept = self.months_of(rows).join(rows.select(*KEYS), KEYS, "left_anti")
+        self.replace_months(kept.unionByName(rows))
 
     def read(self) -> DataFrame:
-        newer: set = set()
-        result = None
-        for path, months in reversed(self.versions):
-            rows = self.spark.read.schema(OIL_PRODUCTION_SCHEMA).parquet(path).select(*OIL_PRODUCTION_COLUMNS)
-            if newer:
-                rows = rows.where(~F.col("report_month").isin(sorted(newer)))
-            result = rows if result is None else result.unionByName(rows)
-            newer.update(months)
-        return result
+        return self.spark.table(f"{self.database}.{self.name}").select(*OIL_PRODUCTION_COLUMNS)

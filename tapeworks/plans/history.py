@@ -71,7 +71,7 @@ def build_production_trends(oil_production: DataFrame) -> DataFrame:
     )
 
 
-def _posted_on(year: Column, month: Column, day: Column) -> Column:
+def posted_on(year: Column, month: Column, day: Column) -> Column:
     """The posting date, or null when it is impossible or lies in the unset year 0000."""
     written = F.concat_ws("-", year, month, day)
     return F.when(written.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (year != "0000"), written.try_cast("date"))
@@ -95,7 +95,7 @@ def build_filing_history(reports: DataFrame, previous_reports: DataFrame) -> Dat
     postings = keyed.groupBy(*MONTH_KEYS, *parts).agg(
         F.bool_or("current").alias("current"), F.bool_or("corrected").alias("corrected")
     )
-    posted = _posted_on(F.col("posting_year"), F.col("posting_month"), F.col("posting_day"))
+    posted = posted_on(F.col("posting_year"), F.col("posting_month"), F.col("posting_day"))
     months = postings.groupBy(*MONTH_KEYS).agg(
         F.count(F.lit(1)).alias("postings"),
         F.min(posted).alias("first_posted"),

@@ -9,6 +9,7 @@ under the session's shared work folder before returning their summary.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators import quality
 from tapeworks.operators.profiling import first_rows
-from tapeworks.plans import contracts, deliveries, history, ingest, profiles, refresh, reports, star_schema
+from tapeworks.plans import contracts, deliveries, field_reports, history, ingest, profiles, refresh, reports, star_schema
+from tapeworks.plans.current_production import CurrentProduction
 from tapeworks.plans.tapeset import CURATED_CONTRACTS, TapeSet
 from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
@@ -372,6 +374,43 @@ def operator_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.build_operator_scorecard(built["oil_production"], built["lease_operators"], built["wells"])
 
 
+# Reports for field offices and planners ------------------------------------------------------------
+
+
+def overproduction_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each lease stayed overproduced without a break."""
+    ts = TapeSet(spark, tables_dir)
+    built = ts.curated("oil_production", "lease_operators")
+    return field_reports.build_overproduction_runs(built["oil_production"], built["lease_operators"])
+
+
+def decline_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lease's production decline and its expected volume over the next twelve months."""
+    return field_reports.build_decline_forecast(TapeSet(spark, tables_dir).oil_production)
+
+
+def production_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly oil and gas production per county."""
+    built = TapeSet(spark, tables_dir).curated("oil_production", "wells")
+    return field_reports.build_production_by_county(built["oil_production"], built["wells"])
+
+
+def production_nowcast(spark: SparkSession, tables_dir: str, as_of: datetime.date = datetime.date(2026, 8, 31)) -> DataFrame:
+    """What recent months will total once late production reports are in, as known on ``as_of``."""
+    return field_reports.build_production_nowcast(production_reports(spark, tables_dir), as_of)
+
+
+def orphan_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle unplugged wells whose operator is not active."""
+    built = TapeSet(spark, tables_dir).curated("oil_production", "lease_operators", "wells")
+    return field_reports.build_orphan_wells(built["wells"], built["lease_operators"], built["oil_production"])
+
+
+def well_spacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every mapped oil well, the wells within a mile and the nearest of them."""
+    return field_reports.build_well_spacing(TapeSet(spark, tables_dir).wells)
+
+
 # Publishing for the warehouse ----------------------------------------------------------------------
 
 
@@ -398,17 +437,28 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_to_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes oil_production by report month, then replaces the months that later deliveries touch."""
     ts = TapeSet(spark, tables_dir)
-    table = deliveries.MonthlyTable(spark, fresh_folder(spark, "production-by-month"))
+    folder = fresh_folder(spark, "production-by-month")
+    catalog.ensure_database(spark, "tape_monthly", folder)
+    table = deliveries.MonthlyTable(spark, "tape_monthly", "oil_production", folder)
     table.create(ts.oil_production)
     ts.release()
     checked = deliveries.check_deliveries(read_records(spark, tables_dir, "production_update_tape"))
     for r in checked.rejected.toLocalIterator():
         logger.warning("delivery %s set aside: %s", r["source_file"], r["reason"])
-    table.upsert(catalog.written(deliveries.latest_rows(checked.rows), f"{table.folder}/delivered"))
+    table.upsert(catalog.written(deliveries.latest_rows(checked.rows), f"{folder}/delivered"))
     checked.release()
     return table.read()
 
 
+def refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes production with its lease and district totals, then keeps all three current delivery by delivery."""
+    ts = TapeSet(spark, tables_dir)
+    tables = CurrentProduction(spark, "tape_current", fresh_folder(spark, "current-production"))
+    tables.publish(ts.oil_production)
+    ts.release()
+    return tables.apply_deliveries(read_records(spark, tables_dir, "production_update_tape"))
+
+
 # Profiles ------------------------------------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,35 @@ def write_tables(tables: Mapping[str, DataFrame], database: str, folder: str) ->
     return {name: write_table(df, database, name, f"{folder}/{name}") for name, df in tables.items()}
 
 
+def create_partitioned_table(spark: SparkSession, database: str, name: str, schema: str, partition: str, location: str) -> None:
+    """Register an empty Parquet table partitioned by one column; a former entry goes, its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{name}` ({schema}) USING parquet PARTITIONED BY ({partition}) LOCATION '{location}'")
+
+
+def replace_partitions(rows: DataFrame, database: str, name: str, partition: str, location: str) -> int:
+    """Replace the partitions of a catalog table that ``rows`` hold; all others keep their files.
+
+    The rows are written to a new folder. Then the partitions are pointed there, each in
+    one step, so that any session finds whole partitions by the table's name. Values
+    must look the same in a path, as dates and codes do. Returns the number of partitions.
+    """
+    spark = rows.sparkSession
+    table = f"`{database}`.`{name}`"
+    # Rebalancing gives small partitions one file and splits large ones over tasks.
+    rows.hint("rebalance", partition).write.mode("errorifexists").partitionBy(partition).parquet(location)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    values = spark.read.schema(rows.schema).parquet(location).select(F.col(partition).cast("string")).distinct().collect()
+    clauses = {f"{partition}={v}": f"PARTITION ({partition}='{v}')" for (v,) in sorted(values)}
+    added = [f"{clause} LOCATION '{location}/{path}'" for path, clause in clauses.items() if path not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for path in clauses.keys() & known:
+        spark.sql(f"ALTER TABLE {table} {clauses[path]} SET LOCATION '{location}/{path}'")
+    spark.catalog.refreshTable(f"{database}.{name}")
+    return len(clauses)
+
+
 def write_parquet(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each table as Parquet to ``folder/<name>.parquet``; returns the paths.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators import quality
 from tapeworks.plans import contracts, deliveries, jobs
+from tapeworks.plans.current_production import CurrentProduction
 from tapeworks.plans.ingest import ingest_production
 from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
@@ -44,22 +45,63 @@ def test_deliveries_count_whole_or_not_at_all(spark):
     checked.release()
 
 
+def _lease_months(spark, *values):
+    """Rows of oil_production from (lease, month of 2024, oil)."""
+    columns = [F.col(c) if c in ("lease_nbr", "report_month", "oil_production_bbl") else F.lit(None).alias(c) for c in deliveries.OIL_PRODUCTION_COLUMNS]
+    frame = spark.createDataFrame([(lease, datetime.date(2024, m, 1), oil) for lease, m, oil in values], "lease_nbr string, report_month date, oil_production_bbl bigint")
+    typed = frame.select(*columns).withColumn("district_code", F.when(F.col("lease_nbr") == "9", "02").otherwise("01"))
+    return typed.to(spark.createDataFrame([], deliveries.OIL_PRODUCTION_SCHEMA).schema)
+
+
 def test_only_touched_months_are_replaced(spark):
-    def rows(*values):
-        columns = [F.col(c) if c in ("lease_nbr", "report_month", "oil_production_bbl") else F.lit(None).alias(c) for c in deliveries.OIL_PRODUCTION_COLUMNS]
-        frame = spark.createDataFrame([(lease, datetime.date(2024, m, 1), oil) for lease, m, oil in values], "lease_nbr string, report_month date, oil_production_bbl bigint")
-        typed = frame.select(*columns).withColumn("district_code", F.lit("01"))
-        return typed.to(spark.createDataFrame([], deliveries.OIL_PRODUCTION_SCHEMA).schema)
-
-    table = deliveries.MonthlyTable(spark, fresh_folder(spark, "monthly-test"))
-    table.create(rows(("1", 1, 10), ("2", 1, 11), ("1", 2, 20)))
-    table.upsert(rows(("1", 1, 9), ("3", 3, 30)))
-    table.upsert(rows())
-    got = {(r.lease_nbr, r.report_month.month): r.oil_production_bbl for r in table.read().collect()}
+    folder = fresh_folder(spark, "monthly-test")
+    catalog.ensure_database(spark, "monthly_test", folder)
+    table = deliveries.MonthlyTable(spark, "monthly_test", "oil_production", folder)
+    table.create(_lease_months(spark, ("1", 1, 10), ("2", 1, 11), ("1", 2, 20)))
+    february = "report_month = DATE'2024-02-01'"
+    before = table.read().where(february).inputFiles()
+    table.upsert(_lease_months(spark, ("1", 1, 9), ("3", 3, 30)))
+    table.upsert(_lease_months(spark))
+    # Another session knows nothing but the table's name.
+    rows = spark.newSession().table("monthly_test.oil_production")
+    got = {(r.lease_nbr, r.report_month.month): r.oil_production_bbl for r in rows.collect()}
     assert got == {("1", 1): 9, ("2", 1): 11, ("1", 2): 20, ("3", 3): 30}
-    february = table.read().where("report_month = DATE'2024-02-01'")
-    assert [f.split("/")[-3:-1] for f in february.inputFiles() if "2024-02" in f] == [["version-000000", "report_month=2024-02-01"]]
-    assert february.count() == 1
+    assert rows.where(february).inputFiles() == before and rows.where(february).count() == 1
+
+
+def test_totals_follow_deliveries(spark):
+    tables = CurrentProduction(spark, "current_test", fresh_folder(spark, "current-test"))
+    tables.publish(_lease_months(spark, ("1", 1, 10), ("2", 1, None), ("1", 2, 20), ("9", 1, 5)))
+
+    def totals():
+        fresh = spark.newSession()
+        leases = {r.lease_id: r.total_oil_production_bbl for r in fresh.table("current_test.lease_totals").collect()}
+        months = {(r.report_month.month, r.district_code): r.total_oil_production_bbl for r in fresh.table("current_test.month_district_totals").collect()}
+        return leases, months
+
+    assert totals() == ({"01-1": 30, "01-2": None, "02-9": 5}, {(1, "01"): 10, (2, "01"): 20, (1, "02"): 5})
+    untouched = spark.table("current_test.lease_totals").where("district_code = '02'").inputFiles()
+    # A month restated, one withdrawn to null, one kept, one new.
+    delivery = _lease_months(spark, ("1", 1, 7), ("2", 1, 3), ("1", 2, None), ("3", 3, 1))
+    assert tables.apply(delivery) == {"new_lease_months": 1, "restated_lease_months": 3, "unchanged_lease_months": 0}
+    after = ({"01-1": 7, "01-2": 3, "01-3": 1, "02-9": 5}, {(1, "01"): 10, (2, "01"): None, (3, "01"): 1, (1, "02"): 5})
+    assert totals() == after
+    assert spark.table("current_test.lease_totals").where("district_code = '02'").inputFiles() == untouched
+    # Delivered again, nothing changes, and the totals equal a rebuild.
+    assert tables.apply(delivery) == {"new_lease_months": 0, "restated_lease_months": 0, "unchanged_lease_months": 4}
+    tables.publish_totals()
+    assert totals() == after
+
+
+def test_every_delivery_is_accounted_for(spark, sf001):
+    outcomes = jobs.refresh_incremental(spark, sf001).collect()
+    assert {r.status for r in outcomes} == {"applied", "set aside"}
+    assert all((r.reason is None) == (r.status == "applied") for r in outcomes)
+    expected = jobs.ingest_to_parquet_partitioned(spark, sf001)
+    published = spark.table("tape_current.oil_production").select(*expected.columns)
+    assert normalized(published.collect()) == normalized(expected.collect())
+    last = outcomes[-1]
+    assert (last.published_lease_months, last.published_oil_bbl) == tuple(expected.agg(F.count(F.lit(1)), F.sum("oil_production_bbl")).first())
 
 
 def test_failing_rows_agree_with_the_report(spark, sf001):
