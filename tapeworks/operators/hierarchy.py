@@ -21,7 +21,7 @@ the work is cut into blocks of ``block_size`` consecutive records:
 Every window partition holds at most ``block_size`` rows plus one, however
 large a file or a single parent is, and the result does not depend on file
 splits, partitioning or task order. Step 2 reads the input a second time, so
-callers that feed several outputs from one scan should persist the input.
+callers with a wide input should write the narrow frame first and pass that.
 """
 
 from __future__ import annotations

@@ -125,7 +125,6 @@ class CurrentProduction:
         checked = check_deliveries(records)
         reasons = {r["source_file"]: r["reason"] for r in checked.rejected.collect()}
         accepted = catalog.written(checked.rows, self._new_folder("deliveries"))
-        checked.release()
         outcomes = []
         for (name,) in sorted(records.select("source_file").distinct().collect()):
             counts = {"new_lease_months": 0, "restated_lease_months": 0, "unchanged_lease_months": 0}

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,8 @@ from tapeworks.operators.quality import Contract, combined_report, failing_rows,
 from tapeworks.plans import contracts
 from tapeworks.plans.curated import OIL_PRODUCTION_COLUMNS, oil_production_rows
 from tapeworks.plans.history import POSSIBLE_MONTH
-from tapeworks.plans.ingest import Ingested, ingest_production
+from tapeworks.plans.ingest import ingest_production
+from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
 
 KEYS = ["district_code", "lease_nbr", "report_month"]
@@ -45,21 +45,17 @@ class CheckedDeliveries:
 
     rows: DataFrame
     rejected: DataFrame
-    ingested: Ingested
-
-    def release(self) -> None:
-        self.rejected.unpersist()
-        self.ingested.release()
 
 
 def check_deliveries(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> CheckedDeliveries:
     """Decode deliveries and tell accepted from rejected ones.
 
     ``rows`` has the columns of ``oil_production`` after ``source_file``;
-    ``rejected`` has ``source_file`` and ``reason``. Call ``release`` once
-    both have been written.
+    ``rejected`` has ``source_file`` and ``reason``. Both start from files in the
+    session's shared work folder.
     """
-    ingested = ingest_production(records, block_size=block_size)
+    keep = catalog.keeper(fresh_folder(records.sparkSession, "deliveries"))
+    ingested = ingest_production(records, block_size=block_size, keep=keep)
     failures = combined_report(
         [
             failing_rows(ingested.tables[c.table], _delivery_contract(c), F.col("record_index"), keep=["source_file"])
@@ -67,13 +63,9 @@ def check_deliveries(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE
         ]
     )
     broken = F.concat_ws(" ", "table_name", "rule", "column_name")
-    rejected = (
-        failures.groupBy("source_file")
-        .agg(F.array_join(F.sort_array(F.collect_set(broken)), ", ").alias("reason"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    rejected = keep(failures.groupBy("source_file").agg(F.array_join(F.sort_array(F.collect_set(broken)), ", ").alias("reason")), "rejected")
     accepted = ingested.derived["paired"].join(rejected.select("source_file"), "source_file", "left_anti")
-    return CheckedDeliveries(oil_production_rows(accepted, "source_file"), rejected, ingested)
+    return CheckedDeliveries(oil_production_rows(accepted, "source_file"), rejected)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:

@@ -9,20 +9,20 @@ bundle of lazily defined DataFrames:
 * ``tables``: the decoded tables, named as they are published.
 
 The scan is reduced to a narrow frame: type key, parent key candidates, and one
-struct of decoded fields per output table. Callers that need all outputs pass
-``keep_decoded``, which writes that frame and reads it back; the record bytes
-are then read and decoded once, and the census, the parents' positions and the
-tables come from a few columns of the written frame. Without it, each output
-scans the records for what it needs. Only complete records are decoded;
-cut-short records are counted under their first two bytes.
+struct of decoded fields per output table. Callers that need several outputs pass
+``keep``, which writes a frame under a name and reads it back. That frame and the
+rows with inherited keys are then made once: the record bytes are read and decoded
+once, and the census, the parents' positions and the tables come from a few columns
+of written files, which survive a lost executor. Without ``keep``, each output scans
+the records for what it needs. Only complete records are decoded; cut-short records
+are counted under their first two bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE, Level, inherit_key
 from tapeworks.operators.layouts import Tape, with_record_text
 from tapeworks.plans.tapes import LEASE_REGISTER, ORGANIZATION, PRODUCTION, WELLBORE
 
-KeepDecoded = Callable[[DataFrame], DataFrame]
+Keep = Callable[[DataFrame, str], DataFrame]
 
 PRODUCTION_LEASE_ONLY_TYPES = ("22", "23", "24")
 
@@ -74,32 +74,27 @@ class Ingested:
         self._segments = segments
         self.tables = Lazy(tables)
         self.derived = Lazy(derived or {})
-        self.frames: list[DataFrame] = []
 
     @cached_property
     def census(self) -> DataFrame:
         return census_from_counts(self.counts, self._segments)
 
-    def release(self) -> None:
-        """Drop the persisted frames once every output has been written."""
-        for frame in self.frames:
-            frame.unpersist()
 
+def _inherited(typed: DataFrame, types: tuple[str, ...], levels: list[Level], tables: list[str], positions: DataFrame, block_size: int, keep: Keep | None) -> Callable[[], DataFrame]:
+    """A factory of the rows of these types with their parents' keys; they are made when first asked for."""
 
-def _once(build: Callable[[], DataFrame], ingested_frames: list[DataFrame], persist: bool) -> Callable[[], DataFrame]:
-    """A factory that builds (and, if asked, persists) a shared frame the first time it is needed."""
-    cell: list[DataFrame] = []
-
-    def get() -> DataFrame:
-        if not cell:
-            frame = build()
-            if persist:
-                frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-                ingested_frames.append(frame)
-            cell.append(frame)
-        return cell[0]
+    @cache
+    def build() -> DataFrame:
+        rows = inherit_keys(
+            typed.where(F.col("record_type").isin(*types)),
+            levels,
+            keep=["source_file", "record_index", "record_type"] + [_payload(t) for t in tables],
+            block_size=block_size,
+            positions=positions.select("source_file", "record_index"),
+        )
+        return keep(rows, "inherited") if keep else rows
 
-    return get
+    return build
 
 
 def _payload(table: str) -> str:
@@ -187,8 +182,7 @@ def ingest_production(
     records: DataFrame,
     *,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    persist: bool = True,
-    keep_decoded: KeepDecoded | None = None,
+    keep: Keep | None = None,
 ) -> Ingested:
     """Decode the production tape: ``root``, ``cycle``, ``production``, ``prev_production``.
 
@@ -197,23 +191,12 @@ def ingest_production(
     """
     tables = ["root", "cycle", "production", "prev_production"]
     typed = _typed_frame(records, PRODUCTION, _production_key_sources(), tables)
-    if keep_decoded:
-        typed = keep_decoded(typed)
+    if keep:
+        typed = keep(typed, "decoded")
     counts = _counts(typed)
 
-    hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "03", "07"))
-    keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    frames: list[DataFrame] = []
-    stamped = _once(
-        lambda: inherit_keys(
-            hierarchy_rows,
-            production_levels(carry_cycle=True),
-            keep=keep,
-            block_size=block_size,
-            positions=(typed if keep_decoded else records).select("source_file", "record_index"),
-        ),
-        frames,
-        persist,
+    stamped = _inherited(
+        typed, ("01", "02", "03", "07"), production_levels(carry_cycle=True), tables[1:], typed if keep else records, block_size, keep
     )
 
     front = ["source_file", "record_index"]
@@ -246,11 +229,10 @@ def ingest_production(
         },
         {"paired": paired},
     )
-    ing.frames = frames
     return ing
 
 
-def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE, keep: Keep | None = None) -> DataFrame:
     """Every production record with the lease and month it belongs to.
 
     A root carries its own lease and no month; a cycle its lease and its own
@@ -258,6 +240,8 @@ def stamp_production_records(records: DataFrame, *, block_size: int = DEFAULT_BL
     current month.
     """
     typed = _typed_frame(records, PRODUCTION, _production_key_sources(), [])
+    if keep:
+        typed = keep(typed, "keys")
     stamped = inherit_keys(
         typed,
         production_levels(),
@@ -284,8 +268,7 @@ def ingest_wellbores(
     records: DataFrame,
     *,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    persist: bool = True,
-    keep_decoded: KeepDecoded | None = None,
+    keep: Keep | None = None,
 ) -> Ingested:
     """Decode the wellbore tape: ``wells_root``, ``wells_completion``, ``wells_new_location``.
 
@@ -294,23 +277,10 @@ def ingest_wellbores(
     """
     tables = ["wells_root", "wells_completion", "wells_new_location"]
     typed = _typed_frame(records, WELLBORE, {"__own_api": text_field("record", 3, 8)}, tables)
-    if keep_decoded:
-        typed = keep_decoded(typed)
+    if keep:
+        typed = keep(typed, "decoded")
     counts = _counts(typed)
-    hierarchy_rows = typed.where(F.col("record_type").isin("01", "02", "13"))
-    keep = ["source_file", "record_index", "record_type"] + [_payload(t) for t in tables[1:]]
-    frames: list[DataFrame] = []
-    stamped = _once(
-        lambda: inherit_keys(
-            hierarchy_rows,
-            wellbore_levels(),
-            keep=keep,
-            block_size=block_size,
-            positions=(typed if keep_decoded else records).select("source_file", "record_index"),
-        ),
-        frames,
-        persist,
-    )
+    stamped = _inherited(typed, ("01", "02", "13"), wellbore_levels(), tables[1:], typed if keep else records, block_size, keep)
     front = ["source_file", "record_index"]
     ing = Ingested(
         counts,
@@ -321,13 +291,14 @@ def ingest_wellbores(
             "wells_new_location": lambda: _unpack(stamped(), WELLBORE, "wells_new_location", front + ["api_number"]),
         },
     )
-    ing.frames = frames
     return ing
 
 
-def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOCK_SIZE, keep: Keep | None = None) -> DataFrame:
     """Every wellbore record with the API number of the well it belongs to."""
     typed = _typed_frame(records, WELLBORE, {"__own_api": text_field("record", 3, 8)}, [])
+    if keep:
+        typed = keep(typed, "keys")
     return inherit_keys(
         typed,
         wellbore_levels(),
@@ -339,21 +310,21 @@ def stamp_wellbore_records(records: DataFrame, *, block_size: int = DEFAULT_BLOC
 # Flat tapes ------------------------------------------------------------------------------------
 
 
-def ingest_lease_register(records: DataFrame, *, keep_decoded: KeepDecoded | None = None) -> Ingested:
+def ingest_lease_register(records: DataFrame, *, keep: Keep | None = None) -> Ingested:
     """Decode lease-register roots (``p4_root``); no record inherits a key."""
     typed = _typed_frame(records, LEASE_REGISTER, {}, ["p4_root"])
-    if keep_decoded:
-        typed = keep_decoded(typed)
+    if keep:
+        typed = keep(typed, "decoded")
     counts = _counts(typed)
     front = ["source_file", "record_index"]
     return Ingested(counts, LEASE_REGISTER.segments, {"p4_root": lambda: _unpack(typed, LEASE_REGISTER, "p4_root", front)})
 
 
-def ingest_organizations(records: DataFrame, *, keep_decoded: KeepDecoded | None = None) -> Ingested:
+def ingest_organizations(records: DataFrame, *, keep: Keep | None = None) -> Ingested:
     """Decode operator organizations (``p5_organizations``) from ``A `` records."""
     typed = _typed_frame(records, ORGANIZATION, {}, ["p5_organizations"])
-    if keep_decoded:
-        typed = keep_decoded(typed)
+    if keep:
+        typed = keep(typed, "decoded")
     counts = _counts(typed)
     front = ["source_file", "record_index"]
     return Ingested(

@@ -19,7 +19,7 @@ from tapeworks.operators import quality
 from tapeworks.operators.profiling import first_rows
 from tapeworks.plans import contracts, deliveries, field_reports, history, ingest, profiles, refresh, reports, star_schema
 from tapeworks.plans.current_production import CurrentProduction
-from tapeworks.plans.tapeset import CURATED_CONTRACTS, TapeSet
+from tapeworks.plans.tapeset import CURATED_CONTRACTS, CURATED_SOURCES, TapeSet
 from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
 from tapeworks.sources.tape_tables import read_records
@@ -32,34 +32,31 @@ PREFIX_RECORDS = 100_000
 # Curated tables and reporting views --------------------------------------------------------------
 
 
-def _written_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _published_table(ts: TapeSet, name: str) -> DataFrame:
     """Builds a curated table behind its gates, replaces it in the warehouse database and returns it.
 
-    A hard failure raises before anything is written.
+    A hard failure raises before the warehouse changes.
     """
-    ts = TapeSet(spark, tables_dir)
     rows = getattr(ts, name)
-    folder = fresh_folder(spark, name)
-    database = refresh.RefreshTargets(folder).warehouse_database
-    catalog.ensure_database(spark, database, f"{folder}/warehouse")
-    catalog.write_table(rows, database, name, f"{folder}/{name}")
-    ts.release()
-    return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    database = refresh.RefreshTargets(ts.run_folder).warehouse_database
+    catalog.ensure_database(ts.spark, database, f"{ts.run_folder}/warehouse")
+    catalog.register_table(rows, database, name, ts.location(name))
+    return rows
 
 
 def oil_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lease-month oil production, gated on the raw and curated production contracts."""
-    return _written_table(spark, tables_dir, "oil_production")
+    return _published_table(TapeSet(spark, tables_dir), "oil_production")
 
 
 def lease_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oil leases with their current operator and company."""
-    return _written_table(spark, tables_dir, "lease_operators")
+    return _published_table(TapeSet(spark, tables_dir), "lease_operators")
 
 
-def wells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaned row per oil well."""
-    return _written_table(spark, tables_dir, "wells")
+def wells(spark: SparkSession, tables_dir: str, last_year: int = contracts.LAST_COMPLETION_YEAR) -> DataFrame:
+    """One cleaned row per oil well; completion years after ``last_year`` count as unknown."""
+    return _published_table(TapeSet(spark, tables_dir, last_year=last_year), "wells")
 
 
 def lease_county(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,12 +134,12 @@ def well_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_production_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every production record with the lease and month it belongs to."""
-    return ingest.stamp_production_records(read_records(spark, tables_dir, "production_tape"))
+    return ingest.stamp_production_records(read_records(spark, tables_dir, "production_tape"), keep=catalog.keeper(fresh_folder(spark, "production-keys")))
 
 
 def stamp_wellbore_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wellbore record with the API number of its well."""
-    return ingest.stamp_wellbore_records(read_records(spark, tables_dir, "wellbore_tape"))
+    return ingest.stamp_wellbore_records(read_records(spark, tables_dir, "wellbore_tape"), keep=catalog.keeper(fresh_folder(spark, "wellbore-keys")))
 
 
 def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +165,7 @@ def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return profiles.decoded(TapeSet(spark, tables_dir, gate=False), name)
+    return profiles.decoded(TapeSet(spark, tables_dir, gate=False, keep=False), name)
 
 
 def production_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,14 +209,11 @@ def wellbore_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest_and_stage(spark: SparkSession, tables_dir: str, tape_name: str) -> DataFrame:
     folder = fresh_folder(spark, f"ingest-{tape_name}")
-    ing = ingest.INGESTS[tape_name](
-        read_records(spark, tables_dir, tape_name), keep_decoded=lambda df: catalog.written(df, f"{folder}/decoded")
-    )
+    ing = ingest.INGESTS[tape_name](read_records(spark, tables_dir, tape_name), keep=catalog.keeper(f"{folder}/tape"))
     database = "tape_stage"
     catalog.ensure_database(spark, database, folder)
     census = "production_key_counts" if tape_name == "production_tape" else f"{tape_name}_key_counts"
     catalog.write_tables(dict(ing.tables) | {census: ing.census}, database, folder)
-    ing.release()
     return spark.read.schema(ing.census.schema).parquet(f"{folder}/{census}").orderBy(F.desc("count"), "key")
 
 
@@ -293,26 +287,23 @@ def validate_wellbores_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw_validation(spark, tables_dir, "wellbore_tape")
 
 
-def _curated_validation(spark: SparkSession, tables_dir: str, name: str, contract) -> DataFrame:
-    """Checks a curated table as it is published, once the raw contracts of its tapes hold."""
+def _curated_validation(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Checks a curated table as it is published, once the raw contracts that gate it hold."""
     ts = TapeSet(spark, tables_dir)
-    raw_gate = {"oil_production": ["production_tape"], "lease_operators": ["lease_register_tape", "organization_tape"], "wells": ["wellbore_tape"]}
-    ts.gate_raw(*raw_gate[name])
-    checked = _enforced(spark, quality.quality_report(ts.build(name), contract), name)
-    ts.release()
-    return checked
+    ts.gate_raw(*CURATED_SOURCES[name])
+    return _enforced(spark, quality.quality_report(ts.build(name), CURATED_CONTRACTS[name]), name)
 
 
 def validate_oil_production(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _curated_validation(spark, tables_dir, "oil_production", contracts.OIL_PRODUCTION)
+    return _curated_validation(spark, tables_dir, "oil_production")
 
 
 def validate_lease_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _curated_validation(spark, tables_dir, "lease_operators", contracts.LEASE_OPERATORS)
+    return _curated_validation(spark, tables_dir, "lease_operators")
 
 
 def validate_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _curated_validation(spark, tables_dir, "wells", contracts.WELLS)
+    return _curated_validation(spark, tables_dir, "wells")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,7 +342,11 @@ def quality_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def production_month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, leases with and without a report, over the production tape and its later deliveries."""
-    tapes = [ingest.ingest_production(read_records(spark, tables_dir, t)).tables for t in ("production_tape", "production_update_tape")]
+    keep = catalog.keeper(fresh_folder(spark, "completeness"))
+    tapes = [
+        ingest.ingest_production(read_records(spark, tables_dir, t), keep=lambda df, name, tape=t: keep(df, f"{tape}/{name}")).tables
+        for t in ("production_tape", "production_update_tape")
+    ]
     cycles, reported = (tapes[0][t].unionByName(tapes[1][t]) for t in ("cycle", "production"))
     return history.build_month_completeness(cycles, reported)
 
@@ -426,7 +421,6 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = refresh.RefreshTargets(folder).warehouse_database
     catalog.ensure_database(spark, database, f"{folder}/warehouse")
     stored = {name: catalog.written(rows, f"{folder}/checked/{name}") for name, rows in tables.items()}
-    ts.release()
     unresolved = {name: n for name, n in star_schema.unresolved_keys(stored).items() if n}
     if unresolved:
         raise ValueError(f"keys of fact_production without exactly one member: {unresolved}")
@@ -441,12 +435,10 @@ def ingest_to_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataF
     catalog.ensure_database(spark, "tape_monthly", folder)
     table = deliveries.MonthlyTable(spark, "tape_monthly", "oil_production", folder)
     table.create(ts.oil_production)
-    ts.release()
     checked = deliveries.check_deliveries(read_records(spark, tables_dir, "production_update_tape"))
     for r in checked.rejected.toLocalIterator():
         logger.warning("delivery %s set aside: %s", r["source_file"], r["reason"])
     table.upsert(catalog.written(deliveries.latest_rows(checked.rows), f"{folder}/delivered"))
-    checked.release()
     return table.read()
 
 
@@ -455,7 +447,6 @@ def refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = TapeSet(spark, tables_dir)
     tables = CurrentProduction(spark, "tape_current", fresh_folder(spark, "current-production"))
     tables.publish(ts.oil_production)
-    ts.release()
     return tables.apply_deliveries(read_records(spark, tables_dir, "production_update_tape"))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,7 +94,7 @@ def refresh_all(
             tape_name,
             ingest(
                 read_records(spark, tables_dir, tape_name),
-                keep_decoded=lambda df, name=tape_name: catalog.written(df, f"{targets.folder}/decoded/{name}"),
+                keep=catalog.keeper(f"{targets.folder}/tapes/{tape_name}"),
                 **sizes.get(tape_name, {}),
             ),
         )
@@ -109,13 +108,12 @@ def refresh_all(
         counts.update(_stage(spark, targets, outputs))
         if tape_name != "production_tape":
             _stage(spark, targets, {f"{tape_name}_key_counts": ing.census})
-            ing.release()
     production = ingests[0][1]
 
     # Curated tables are built from the staged raw tables, so the hierarchy is
     # not recomputed and the rows checked are the rows written. The fact table
     # is the exception: once the raw gate has passed, each report is paired
-    # with its own cycle by file position inside the (still cached) hierarchy
+    # with its own cycle by file position inside the written hierarchy
     # output, which spares a shuffled join of reports and cycles.
     def staged(name: str) -> DataFrame:
         return spark.table(targets.stage(name))
@@ -136,13 +134,11 @@ def refresh_all(
     }
     parquet_folder = f"{targets.folder}/processed"
     for name, (build, contract) in builds.items():
-        table = build().persist(StorageLevel.MEMORY_AND_DISK)
+        location = f"{targets.folder}/stage/{name}"
+        table = catalog.written(build(), location)
         enforce(quality_report(table, contract), label=name)
-        counts.update(_stage(spark, targets, {name: table}))
-        catalog.write_parquet({name: spark.table(targets.stage(name))}, parquet_folder)
-        table.unpersist()
-        if name == "oil_production":
-            production.release()
+        counts[name] = catalog.register_table(table, targets.stage_database, name, location)
+        catalog.write_parquet({name: table}, parquet_folder)
 
     # Publish the Parquet copies and reload the warehouse tables from them.
     for name in CURATED:

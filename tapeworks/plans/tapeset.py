@@ -2,21 +2,23 @@
 
 :class:`TapeSet` is the unit every job works on: it reads the four record
 tables from one folder, decodes each tape once (see :mod:`tapeworks.plans.ingest`)
-and builds the curated tables behind their stop-or-warn gates. Everything is
-lazy until a gate or the caller runs an action.
+and builds the curated tables behind their stop-or-warn gates. What several outputs
+share is written to the session's shared work folder when it is first needed; nothing
+is cached on executors.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE
 from tapeworks.operators.quality import combined_report, enforce, quality_report
 from tapeworks.plans import contracts, curated, ingest, reports
 from tapeworks.plans.tapes import district_lookup
+from tapeworks.session import fresh_folder
+from tapeworks.sinks import catalog
 from tapeworks.sources.tape_tables import read_records
 
 
@@ -43,20 +45,33 @@ class TapeSet:
         *,
         block_size: int = DEFAULT_BLOCK_SIZE,
         gate: bool = True,
+        keep: bool = True,
+        last_year: int = contracts.LAST_COMPLETION_YEAR,
     ):
+        """``keep`` writes decoded tapes for several uses; wells completed after ``last_year`` get no year."""
         self.spark = spark
         self.folder = folder
         self.block_size = block_size
         self.gate = gate
+        self.keep = keep
+        self.last_year = last_year
+        self.contracts = CURATED_CONTRACTS | {"wells": contracts.wells_contract(last_year)}
 
     # Records and decoded tapes -----------------------------------------------------------------
 
     def records(self, tape_name: str) -> DataFrame:
         return read_records(self.spark, self.folder, tape_name)
 
+    @cached_property
+    def run_folder(self) -> str:
+        return fresh_folder(self.spark, "tapes")
+
+    def _keep(self, tape_name: str) -> ingest.Keep | None:
+        return catalog.keeper(f"{self.run_folder}/{tape_name}") if self.keep else None
+
     @cached_property
     def production(self) -> ingest.Ingested:
-        return ingest.ingest_production(self.records("production_tape"), block_size=self.block_size)
+        return ingest.ingest_production(self.records("production_tape"), block_size=self.block_size, keep=self._keep("production_tape"))
 
     @cached_property
     def lease_register(self) -> ingest.Ingested:
@@ -68,7 +83,7 @@ class TapeSet:
 
     @cached_property
     def wellbores(self) -> ingest.Ingested:
-        return ingest.ingest_wellbores(self.records("wellbore_tape"), block_size=self.block_size)
+        return ingest.ingest_wellbores(self.records("wellbore_tape"), block_size=self.block_size, keep=self._keep("wellbore_tape"))
 
     def ingested(self, tape_name: str) -> ingest.Ingested:
         return {
@@ -96,14 +111,6 @@ class TapeSet:
             enforce(combined_report([self.raw_report(t) for t in pending]), label="+".join(pending))
             gated.update(pending)
 
-    def release(self) -> None:
-        """Drop everything this set has cached; call it once the results are written."""
-        for table in self.__dict__.get("_curated", {}).values():
-            table.unpersist()
-        for tape in ("production", "lease_register", "organizations", "wellbores"):
-            if tape in self.__dict__:
-                self.__dict__[tape].release()
-
     # Curated tables ----------------------------------------------------------------------------
 
     def build(self, name: str) -> DataFrame:
@@ -122,37 +129,31 @@ class TapeSet:
             return curated.build_lease_operators(p4, orgs)
         if name == "wells":
             raw = self.ingested("wellbore_tape").tables
-            return curated.build_wells(raw["wells_root"], raw["wells_completion"], raw["wells_new_location"])
+            return curated.build_wells(raw["wells_root"], raw["wells_completion"], raw["wells_new_location"], self.last_year)
         raise KeyError(name)
 
     def curated(self, *names: str) -> dict[str, DataFrame]:
-        """Build curated tables behind their gates, in a single checking job.
+        """Build curated tables behind their gates.
 
-        The new tables are persisted, and one job computes both the raw
-        contracts of every tape involved and the tables' own contracts. Raw
-        failures are raised first, as if the raw gate had run on its own;
-        then the tables' hard failures. The rows checked are the rows
-        returned.
+        The raw contracts of every tape involved are checked first, in one job. Then
+        the tables are written, and one job checks what was written: the rows checked
+        are the rows returned.
         """
         built = self.__dict__.setdefault("_curated", {})
         pending = [n for n in dict.fromkeys(names) if n not in built]
         if pending:
+            fresh = {n: self.build(n) for n in pending} if not self.gate else {}
             if self.gate:
-                gated = self.__dict__.setdefault("_gated", set())
-                tapes = [t for t in dict.fromkeys(t for n in pending for t in CURATED_SOURCES[n]) if t not in gated]
-                fresh = {n: self.build(n).persist(StorageLevel.MEMORY_AND_DISK) for n in pending}
-                parts = [self.raw_report(t) for t in tapes]
-                parts += [quality_report(fresh[n], CURATED_CONTRACTS[n]) for n in pending]
-                rows = combined_report(parts).collect()
-                raw_names = {c.table for t in tapes for c in contracts.RAW_CONTRACTS[t]}
-                enforce([r for r in rows if r["table_name"] in raw_names], label="+".join(tapes))
-                gated.update(tapes)
-                enforce([r for r in rows if r["table_name"] not in raw_names], label="+".join(pending))
-            else:
-                fresh = {n: self.build(n) for n in pending}
+                self.gate_raw(*[t for n in pending for t in CURATED_SOURCES[n]])
+                fresh = {n: catalog.written(self.build(n), self.location(n)) for n in pending}
+                enforce(combined_report([quality_report(fresh[n], self.contracts[n]) for n in pending]), label="+".join(pending))
             built.update(fresh)
         return {n: built[n] for n in names}
 
+    def location(self, name: str) -> str:
+        """Where a gated curated table is written."""
+        return f"{self.run_folder}/{name}"
+
     @property
     def oil_production(self) -> DataFrame:
         return self.curated("oil_production")["oil_production"]

@@ -10,7 +10,7 @@ never see a half-written table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +28,27 @@ def write_table(df: DataFrame, database: str, name: str, location: str) -> int:
 
     The rows are written to the new location first; only when that write has
     completed is the catalog entry pointed at it, so a failure while writing
-    leaves the previous table in place. An entry with the same columns changes
-    its location in one step, so that readers always find a table; only a
-    change of columns drops the entry and makes a new one. Returns the row
-    count of the table as now registered.
+    leaves the previous table in place. Returns the row count of the table as
+    now registered.
     """
-    spark = df.sparkSession
+    return register_table(written(df, location), database, name, location)
+
+
+def register_table(stored: DataFrame, database: str, name: str, location: str) -> int:
+    """Point catalog table ``database.name`` at Parquet files that are already written; returns the row count.
+
+    An entry with the same columns changes its location in one step, so that readers
+    always find a table; only a change of columns drops the entry and makes a new one.
+    """
+    spark = stored.sparkSession
     qualified = f"`{database}`.`{name}`"
-    df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(f"{database}.{name}") and spark.table(qualified).dtypes == df.dtypes:
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.table(qualified).dtypes == stored.dtypes:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=df.schema)
+        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet", schema=stored.schema)
     rows = spark.table(qualified).count()
-    logger.info("wrote %s: %s rows", qualified, f"{rows:,}")
+    logger.info("registered %s: %s rows", qualified, f"{rows:,}")
     return rows
 
 
@@ -93,6 +99,11 @@ def write_parquet(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str
     return paths
 
 
+def keeper(folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Writes frames below ``folder``, each under its name, and reads them back."""
+    return lambda df, name: written(df, f"{folder}/{name}")
+
+
 def written(df: DataFrame, location: str) -> DataFrame:
     """Write rows as Parquet to a new folder and read them back, so that later steps start there."""
     df.write.mode("errorifexists").parquet(location)

@@ -113,7 +113,8 @@ def apply_volumes(
             return
         checked = check_deliveries(batch, block_size=block_size)
         history.append(name, checked.rows.unionByName(checked.rejected, allowMissingColumns=True))
-        checked.release()
+        for volume in checked.rejected.toLocalIterator():
+            logger.warning("volume %s set aside: %s", volume["source_file"], volume["reason"])
 
     stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", volumes_per_batch).parquet(incoming)
     (

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tapeworks.operators import quality
 from tapeworks.plans import contracts, deliveries, jobs
 from tapeworks.plans.current_production import CurrentProduction
-from tapeworks.plans.ingest import ingest_production
+from tapeworks.plans.ingest import ingest_production, stamp_production_records, stamp_wellbore_records
 from tapeworks.session import fresh_folder
 from tapeworks.sinks import catalog
 
 
+STAMPS = {"production_tape": stamp_production_records, "wellbore_tape": stamp_wellbore_records}
+
+
 def _root(lease="000001"):
     return record(102, "01", {3: text("O", 1), 4: text("01", 2), 6: text(lease, 6), 12: packed(1), 17: packed(1), 22: packed(1), 27: packed(1)})
 
@@ -42,7 +45,6 @@ def test_deliveries_count_whole_or_not_at_all(spark):
     }
     latest = {str(r.report_month): r.oil_production_bbl for r in deliveries.latest_rows(checked.rows).collect()}
     assert latest == {"2024-01-01": 10, "2024-02-01": 5}
-    checked.release()
 
 
 def _lease_months(spark, *values):
@@ -130,6 +132,7 @@ def test_failing_rows_name_row_and_value(spark):
 def test_kept_records_are_read_once(spark, sf001):
     folder = fresh_folder(spark, "ingest-test")
     records = spark.read.parquet(f"{sf001}/production_tape.parquet")
-    ing = ingest_production(records, keep_decoded=lambda df: catalog.written(df, f"{folder}/decoded"), persist=False)
-    for frame in [ing.census, *ing.tables.values()]:
-        assert all("/decoded/" in f for f in frame.inputFiles())
+    ing = ingest_production(records, keep=catalog.keeper(folder))
+    stamped = [s(spark.read.parquet(f"{sf001}/{t}.parquet"), keep=catalog.keeper(f"{folder}/{t}")) for t, s in STAMPS.items()]
+    for frame in [ing.census, *ing.tables.values(), *stamped]:
+        assert all(folder.rsplit("/", 1)[1] in f for f in frame.inputFiles())

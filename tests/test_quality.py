@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeworks.operators.quality import ContractViolation, enforce, quality_report
-from tapeworks.plans import contracts
+from tapeworks.plans import contracts, jobs
 
 
 def _report(df, contract):
@@ -98,3 +98,22 @@ def test_curated_rules(spark):
     report = _report(wells, contracts.WELLS)
     assert not report[("range", "total_depth_ft")].passed and report[("range", "total_depth_ft")].severity == "hard"
     assert not report[("range", "latitude")].passed and report[("range", "latitude")].severity == "soft"
+
+
+def test_operators_are_not_held_up_by_other_companies(spark, sf001, tmp_path):
+    """A company without a name, made up here, breaks the organizations' contract, but not that of lease operators."""
+    for tape in ("lease_register_tape", "organization_tape"):
+        records = spark.read.parquet(f"{sf001}/{tape}.parquet")
+        if tape == "organization_tape":
+            blank = "A 999999".encode("cp037") + b"\x40" * 342
+            odd = spark.createDataFrame([("P5.ebc", 0, bytearray(blank))], records.schema)
+            records = records.unionByName(odd)
+        records.write.parquet(f"{tmp_path}/{tape}.parquet")
+    with pytest.raises(ContractViolation):
+        jobs.validate_organizations_raw(spark, str(tmp_path))
+    assert jobs.validate_lease_operators(spark, str(tmp_path)).count() > 0
+
+
+def test_the_year_ceiling_is_the_users(spark, sf001):
+    newest = lambda **options: jobs.wells(spark, sf001, **options).agg(F.max("orig_compl_year")).first()[0]
+    assert newest(last_year=1990) <= 1990 < newest()
