@@ -84,7 +84,11 @@ def fit_trees(table: Sequence[Combination], rounds: int = 12, depth: int = 2, ra
 
 
 def score_of(trees: Sequence[Node], values: Mapping[str, int]) -> float:
-    return sum(tree.of(values) for tree in trees)
+    total = 0.0
+    # Added one by one as in score_column: sum() rounds otherwise, and a threshold must equal its own score.
+    for tree in trees:
+        total += tree.of(values)
+    return total
 
 
 def score_column(trees: Sequence[Node], feature: Callable[[str], Column]) -> Column:

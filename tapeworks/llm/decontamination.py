@@ -21,14 +21,14 @@ from tapeworks.llm.text import read_table, whole_text, written
 
 WINDOW = 10
 GRAM = 5
-#: After A-Z are lower-cased, words are runs of a-z, 0-9 and everything beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: After A-Z are lower-cased, words are runs of a-z, 0-9 and everything beyond ASCII; this is what lies between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def word_codes(text: Column) -> Column:
     """A 64-bit code for every word of a text."""
-    words = F.regexp_extract_all(F.translate(text, CAPITALS, CAPITALS.lower()), F.lit(PLAIN_WORD), F.lit(0))
+    words = F.array_remove(F.split(F.translate(text, CAPITALS, CAPITALS.lower()), BETWEEN_WORDS), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -41,17 +41,17 @@ def run_codes(codes: Column, length: int) -> Column:
 
 def winnowed(grams: Column, length: int) -> Column:
     """The distinct smallest codes among every ``length`` neighbouring grams."""
-    starts = F.sequence(F.lit(1), F.size(grams) - (length - 1))
-    return F.when(F.size(grams) >= length, F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(grams, i, F.lit(length))))))
+    starts = F.sequence(F.lit(0), F.size(grams) - length)
+    least = F.transform(starts, lambda i: F.least(*[F.get(grams, i + k) for k in range(length)]))
+    return F.when(F.size(grams) >= length, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
 
 
-def fingerprints(coded: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
-    """Rows of the keys and ``mark``: winnowed grams for whole windows, all runs for shorter ones."""
-    marks = [winnowed(F.col("grams"), WINDOW - GRAM + 1)] if WINDOW in lengths else []
-    marks += [F.array_distinct(run_codes(F.col("codes"), n)) for n in lengths if n < WINDOW]
+def with_marks(coded: DataFrame, lengths: list[int]) -> DataFrame:
+    """Adds ``marks`` to rows with ``codes``: winnowed grams for whole windows, all runs for shorter ones."""
+    found = [winnowed(F.col("grams"), WINDOW - GRAM + 1)] if WINDOW in lengths else []
+    found += [F.array_distinct(run_codes(F.col("codes"), n)) for n in lengths if n < WINDOW]
     none = F.array().cast("array<bigint>")
-    grams = coded.withColumn("grams", run_codes(F.col("codes"), GRAM))
-    return grams.select(*keys, F.explode(F.concat(*[F.coalesce(m, none) for m in marks])).alias("mark"))
+    return coded.withColumn("grams", run_codes(F.col("codes"), GRAM)).withColumn("marks", F.concat(none, *found)).drop("grams")
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -63,21 +63,36 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
     return items.select("item_id", "codes", F.least(F.size("codes"), F.lit(WINDOW)).alias("length"), windows.alias("windows"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per contaminated text: ``id``, ``code``, ``n_hit`` and the array ``items``.
+def marked_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``id``, ``code``, ``n_words`` and ``marks`` of every document, written once; no later step splits all texts again.
 
     ``id`` is the doc_id and ``code`` a hash of the text; together they name the
-    document, also where ids are null or repeat. ``docs`` has doc_id and text,
-    ``benchmark`` item_id and text.
+    document, also where ids are null or repeat.
     """
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    coded = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("code"), word_codes(whole_text()).alias("codes"))
+    return written(with_marks(coded, lengths).select("id", "code", F.size("codes").cast("long").alias("n_words"), "marks"), "marked-texts")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``shared_windows`` of ``docs``, with doc_id and text, and ``benchmark``, with item_id and text."""
     items = written(item_windows(benchmark), "benchmark-windows")
+    return shared_windows(docs, items, marked_texts(docs, items))
+
+
+def shared_windows(docs: DataFrame, items: DataFrame, marked: DataFrame) -> DataFrame:
+    """One row per contaminated text: ``id``, ``code``, ``n_hit``, the array ``items`` and ``longest``.
+
+    ``longest`` is the number of words of the longest window found. ``docs`` has doc_id
+    and text, ``items`` are ``item_windows`` and ``marked`` the documents' ``marked_texts``.
+    """
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("code"), word_codes(whole_text()).alias("codes"))
     if not lengths:
         kind = items.schema["item_id"].dataType.simpleString()
-        return texts.limit(0).select("id", "code", F.lit(0).cast("long").alias("n_hit"), F.array().cast(f"array<{kind}>").alias("items"))
-    wanted = written(fingerprints(items, lengths).distinct(), "benchmark-marks")
-    suspects = fingerprints(texts, lengths, "id", "code").join(wanted, "mark", "left_semi").select("id", "code").distinct()
+        none = [F.lit(0).cast("long").alias("n_hit"), F.array().cast(f"array<{kind}>").alias("items"), F.lit(0).alias("longest")]
+        return marked.limit(0).select("id", "code", *none)
+    wanted = written(with_marks(items, lengths).select(F.explode("marks").alias("mark")).distinct(), "benchmark-marks")
+    suspects = marked.select("id", "code", F.explode("marks").alias("mark")).join(wanted, "mark", "left_semi").select("id", "code").distinct()
     suspects = written(suspects, "suspect-texts").select(F.col("id").alias("s_id"), F.col("code").alias("s_code"))
     same = F.col("id").eqNullSafe(F.col("s_id")) & (F.col("code") == F.col("s_code"))
     raw = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("code"), whole_text().alias("text")).join(suspects, same, "left_semi")
@@ -95,8 +110,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda s: s["n"],
     )
     places = F.struct(F.col("run.begin").alias("begin"), F.col("run.length").alias("length"))
-    by_text = hits.groupBy("id", "code").agg(F.collect_set(places).alias("places"), F.collect_set("item_id").alias("items"))
-    return by_text.select("id", "code", covered.alias("n_hit"), "items")
+    by_text = hits.groupBy("id", "code").agg(F.collect_set(places).alias("places"), F.collect_set("item_id").alias("items"), F.max("run.length").alias("longest"))
+    return by_text.select("id", "code", covered.alias("n_hit"), "items", "longest")
 
 
 def _run(code: Column, begin: Column, length: int) -> Column:
@@ -104,19 +119,28 @@ def _run(code: Column, begin: Column, length: int) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark, with their own columns."""
-    hits = written(find_contamination(docs, benchmark).select("id", "code"), "contaminated")
+    """The documents that share no passage with the benchmark, with their own columns.
+
+    An item of fewer than ten words, such as "yes", stands in many clean documents. It
+    only counts where such items make up at least half of a document.
+    """
+    items = written(item_windows(benchmark), "benchmark-windows")
+    marked = marked_texts(docs, items)
+    hits = shared_windows(docs, items, marked).join(marked.select("id", "code", "n_words").distinct(), ["id", "code"])
+    passages = hits.filter((F.col("longest") >= WINDOW) | (2 * F.col("n_hit") >= F.col("n_words")))
+    passages = written(passages.select("id", "code"), "contaminated")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_code"))
     same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_code") == F.col("code"))
-    return rows.join(hits, same, "left_anti").select("row.*")
+    return rows.join(passages, same, "left_anti").select("row.*")
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the words that benchmark items cover and the items they come from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    hits = written(find_contamination(docs, read_table(spark, folder, "benchmark")), "contaminated")
-    words = F.regexp_count(F.translate(whole_text(), CAPITALS, CAPITALS.lower()), F.lit(PLAIN_WORD)).cast("long")
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_code"), words.alias("n_words"))
+    items = written(item_windows(read_table(spark, folder, "benchmark")), "benchmark-windows")
+    marked = marked_texts(docs, items)
+    hits = written(shared_windows(docs, items, marked), "contaminated")
+    counted = marked.select(F.col("id").alias("doc_id"), F.col("code").alias("text_code"), "n_words")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_code") == F.col("code"))
     ids = F.array_sort(F.transform(F.coalesce("items", F.array()), lambda i: i.cast("string")))
     return counted.join(hits, same, "left").select(

@@ -221,11 +221,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """One document of every class, the one with the smallest doc_id, with its own columns."""
+    """One document of every class, the one with the smallest doc_id, with its own columns.
+
+    Of rows that repeat this doc_id the first by text stays; rows without a doc_id all stay.
+    """
     classes = near_duplicates(docs, similarity, words)
     surplus = written(classes.filter("doc_id != class_id").select(F.col("doc_id").alias("surplus_id")).distinct(), "surplus")
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(surplus), F.col("row.doc_id") == F.col("surplus_id"), "left_anti").select("row.*")
+    kept = rows.join(broadcast_if_small(surplus), F.col("row.doc_id") == F.col("surplus_id"), "left_anti")
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("rows")).filter("repeated_id IS NOT NULL AND rows > 1")
+    repeated = broadcast_if_small(written(repeated.select("repeated_id"), "repeated-ids"))
+    again = F.col("row.doc_id") == F.col("repeated_id")
+    first = Window.partitionBy("row.doc_id").orderBy(F.col("row.text").asc_nulls_last())
+    one = kept.join(repeated, again, "left_semi").withColumn("place", F.row_number().over(first)).filter("place = 1").drop("place")
+    return kept.join(repeated, again, "left_anti").union(one).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

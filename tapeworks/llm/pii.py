@@ -143,7 +143,7 @@ def looser_forms(kind: Column, found: Column) -> Column:
 
 def _learn(found: DataFrame, precision: float) -> tuple[list, float, list[int]]:
     """Trees, threshold and the codes of the forms that positive examples have, a fifth of the documents held out."""
-    documents = found.select((F.pmod(F.xxhash64("loose", "base"), F.lit(5)) == 0).alias("held_out"), "base", "loose", "in_place")
+    documents = found.select((F.pmod("text_code", F.lit(5)) == 0).alias("held_out"), "base", "loose", "in_place")
     overlaps = F.exists("base", lambda b: (b["begin"] < F.col("c.stop")) & (b["stop"] > F.col("c.begin")))
     written_so = documents.select("held_out", "base", F.explode("loose").alias("c")).select("held_out", "c", overlaps.alias("hit"))
     spans = documents.select("held_out", F.explode("in_place").alias("s"))
@@ -184,7 +184,8 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] | None = None, prec
     """
     text = whole_text()
     found = docs.select(F.struct(*(carry or ["*"])).alias("row"), text.alias("body"), base_spans(text).alias("base"), loose_candidates(text).alias("loose"))
-    found = written(found.select("row", "base", "loose", accepted_in_place(F.col("body"), F.col("base")).alias("in_place")), "personal-data")
+    in_place = accepted_in_place(F.col("body"), F.col("base")).alias("in_place")
+    found = written(found.select("row", "base", "loose", in_place, F.xxhash64("body").alias("text_code")), "personal-data")
     trees, threshold, forms = _learn(found, precision)
     if math.isinf(threshold):
         return found.select("row", "base", F.col("base").alias("spans"))

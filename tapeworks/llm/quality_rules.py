@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.llm.text import WORD, read_table, whole_text, words_of, written
@@ -108,19 +108,14 @@ def host_rates(judged: DataFrame) -> DataFrame:
     how much the hosts' rates differ beyond what their sizes explain.
     """
     hosts = judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
-    every = Window.partitionBy()
-    mean = F.sum("bad").over(every) / F.sum("n").over(every)
-    spread = F.avg((F.col("bad") / F.col("n") - F.col("mean")) ** 2).over(every)
-    noise = F.avg(F.col("mean") * (1 - F.col("mean")) / F.col("n")).over(every)
-    between = F.greatest(F.col("spread") - F.col("noise"), F.lit(1e-4))
-    strength = F.least(F.greatest(F.col("mean") * (1 - F.col("mean")) / between - 1, F.lit(1.0)), F.lit(1000.0))
-    return (
-        hosts.withColumn("mean", mean)
-        .withColumn("spread", spread)
-        .withColumn("noise", noise)
-        .withColumn("strength", strength)
-        .select("host", ((F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("host_rate"))
-    )
+    # Two sums over all hosts give the prior: one row, combined before the shuffle.
+    mean = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean"))
+    noise = F.col("mean") * (1 - F.col("mean")) / F.col("n")
+    apart = hosts.join(F.broadcast(mean)).groupBy("mean").agg(F.avg((F.col("bad") / F.col("n") - F.col("mean")) ** 2 - noise).alias("between"))
+    strength = F.col("mean") * (1 - F.col("mean")) / F.greatest(F.col("between"), F.lit(1e-4)) - 1
+    prior = apart.select("mean", F.least(F.greatest(strength, F.lit(1.0)), F.lit(1000.0)).alias("strength"))
+    rate = (F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))
+    return hosts.join(F.broadcast(prior)).select("host", rate.alias("host_rate"))
 
 
 def judge_quality(

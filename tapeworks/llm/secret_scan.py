@@ -86,7 +86,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     counted = F.struct(
         F.col("s.begin").alias("begin"), rank.alias("rank"), F.col("s.stop").alias("stop"), F.col("s.kind").alias("kind"), "owners", "repositories"
     )
-    judged = candidates.join(value_owners(candidates), "value").filter((rank <= len(KINDS)) | (F.col("owners") == 1))
+    judged = candidates.join(value_owners(candidates), "value").filter((rank <= len(KINDS)) | (F.col("owners") < EXAMPLE_OWNERS))
     judged = judged.groupBy("id").agg(F.sort_array(F.collect_list(counted)).alias("judged"))
     base = F.filter("judged", lambda s: s["rank"] <= len(KINDS))
     within = lambda s: F.exists("base", lambda b: (b["begin"] <= s["begin"]) & (b["stop"] >= s["stop"]))

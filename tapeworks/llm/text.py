@@ -11,6 +11,7 @@ from tapeworks.session import fresh_folder
 
 #: A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,8 +36,8 @@ def whole_text(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text, in order. Splitting takes a fraction of the time of extracting every match."""
+    return F.array_remove(F.split(text, BETWEEN_WORDS), "")
 
 
 def uniform_hash(seed: int, *columns: Column) -> Column:

@@ -139,6 +139,20 @@ def test_contamination_equals_plain_search(spark, docs, texts):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_keep_clean_documents(spark):
+    long = " ".join(VOCABULARY[:30])
+    docs = spark.createDataFrame([(1, "yes " + long), (2, "Yes!"), (3, "no " + " ".join(VOCABULARY[50:80])), (4, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, " ".join(VOCABULARY[60:75]))], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 4]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = " ".join(VOCABULARY[:40])
+    rows = [(1, text), (1, text), (2, text), (3, "a b"), (3, "a b"), (None, text), (None, text)]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 3]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicates(none).count() == 0
