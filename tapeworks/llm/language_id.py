@@ -3,9 +3,10 @@
 A text is the average of the embeddings of its hashed character n-grams; a
 linear softmax turns that into language probabilities. Both layers are trained
 together by stochastic gradient descent in numpy, on a bounded sample of
-labelled documents. Scores are calibrated on labelled documents that the
-training did not see, and texts below the calibrated limit are marked as not
-reliable.
+different labelled texts that gives every language an equal share, so that rare
+languages are learnt at every size of the table. Scores are calibrated on
+labelled texts that the training did not see, and texts below the calibrated
+limit are marked as not reliable.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
 so is every text if no document is labelled; repeated rows are predicted alike;
@@ -19,14 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeworks.llm.text import read_table, whole_text
+from tapeworks.llm.text import read_table, whole_text, written
 
 BUCKETS = 4096
 DIMENSIONS = 16
-#: At most this many labelled documents are used for training and calibration.
+#: At most this many labelled texts are used for training and calibration.
 TRAINING_DOCUMENTS = 4000
 NONE = "und"
 #: Share of wrong answers allowed among the predictions marked as reliable.
@@ -80,19 +81,26 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(shares: np.ndarray, labels: list[str], seed: int = 7, epochs: int = 30, rate: float = 0.5) -> LanguageModel:
-    """Fits on four fifths of the rows, calibrates on the rest."""
+    """Fits on four fifths of every language's rows, calibrates on the rest.
+
+    Every language is drawn equally often, however few rows it has.
+    """
     languages = tuple(sorted(set(labels)))
     wanted = np.searchsorted(languages, labels)
     random = np.random.default_rng(seed)
     order = random.permutation(len(labels))
-    held, fit = order[: len(order) // 5], order[len(order) // 5 :]
+    order = order[np.argsort(wanted[order], kind="stable")]
+    sizes = np.bincount(wanted)
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    held, fit = order[place % 5 == 4], order[place % 5 != 4]
+    chance = 1.0 / np.bincount(wanted[fit])[wanted[fit]] / len(languages)
     scale = 1.0 / np.sqrt((shares[fit] ** 2).sum(1).mean())
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output = random.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for batch in np.array_split(random.permutation(fit), max(1, len(fit) // 32)):
+        for batch in np.array_split(random.choice(fit, len(fit), p=chance), max(1, len(fit) // 32)):
             x = shares[batch] * scale
             hidden = x @ embeddings
             error = softmax(hidden @ output + bias)
@@ -117,25 +125,32 @@ def train(shares: np.ndarray, labels: list[str], seed: int = 7, epochs: int = 30
 
 
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
-    """A model from at most ``documents`` rows of text and lang, chosen by hash; None without any.
+    """A model from at most ``documents`` different rows of text and lang; None without any.
 
-    Tasks turn texts into bucket shares, so that the driver receives rows of fixed size.
+    The languages take turns, each giving its texts in the order of their hashes, until
+    the sample is full. Tasks turn the chosen texts into bucket shares, so that the
+    driver receives a bounded number of rows of fixed size.
     """
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            rows = [histogram(t.as_py()).astype(np.float16).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "shares"])
+            codes = batch.column("code").to_pylist()
+            new = [i for i, code in enumerate(codes) if code not in seen and not seen.add(code)]
+            rows = [histogram(batch.column("text")[i].as_py()).astype(np.float16).tobytes() for i in new]
+            yield pa.RecordBatch.from_arrays([batch.column("code").take(pa.array(new, pa.int64())), pa.array(rows, pa.binary())], names=["code", "shares"])
 
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = usable.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text", "lang").alias("code"))
-    limit = chosen.select("code").sort("code").limit(documents).agg(F.max("code").alias("most")).first().most
-    if limit is None:
+    coded = usable.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text", "lang").alias("code"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("code"))
+    turns = coded.select("lang", "code").distinct().withColumn("turn", turn).filter(F.col("turn") <= documents)
+    chosen = written(turns.orderBy("turn", "code").limit(documents).select("lang", "code"), "training-texts")
+    few = coded.select("text", "code").join(F.broadcast(chosen.select("code")), "code", "left_semi")
+    found = few.mapInArrow(shares, "code bigint, shares binary").dropDuplicates(["code"])
+    rows = sorted((r.lang, r.code, bytes(r.shares)) for r in found.join(F.broadcast(chosen), "code").collect())
+    if not rows:
         return None
-    few = chosen.filter(F.col("code") <= limit).select("lang", "text")
-    rows = few.mapInArrow(shares, "lang string, shares binary").limit(2 * documents).collect()
-    rows = sorted((r.lang, bytes(r.shares)) for r in rows)
-    return train(np.stack([np.frombuffer(r[1], np.float16) for r in rows]).astype(np.float32), [r[0] for r in rows])
+    return train(np.stack([np.frombuffer(r[2], np.float16) for r in rows]).astype(np.float32), [r[0] for r in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
