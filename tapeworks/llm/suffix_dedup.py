@@ -253,8 +253,9 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         repeats = compared(strings)
     else:
         strings = written(strings, "strings")
-        repeats = compared(strings.join(F.broadcast(crowded), "anchor", "left_anti"))
-        repeats = repeats.union(compared_by_hash(strings.join(F.broadcast(crowded), "anchor", "left_semi")))
+        crowded = broadcast_if_small(crowded)
+        repeats = compared(strings.join(crowded, "anchor", "left_anti"))
+        repeats = repeats.union(compared_by_hash(strings.join(crowded, "anchor", "left_semi")))
     found = copies.union(repeats).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("found"))
 
     def join(done, r):
