@@ -12,6 +12,13 @@ Each volume counts once, whenever the stream stops: a batch is one Parquet
 write into a folder of its own, complete when Spark has left its success
 marker. A replayed batch finds the complete folder and does nothing; without
 one it writes a new folder, and the unfinished one is never read.
+
+Batches are merged in levels: every 16 of them into one folder, every 16 of
+those into a larger one, and so on. A read opens a number of folders that grows
+with the logarithm of the batches. A merge keeps the latest row per lease-month
+apart from the rows that it replaces, so that reading the current state skips
+the replaced ones. Merges add folders and remove none; a missing or unfinished
+merge only means that its parts are read instead.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ from pyspark.sql import functions as F
 from tapeworks.operators.hierarchy import DEFAULT_BLOCK_SIZE
 from tapeworks.plans.curated import OIL_PRODUCTION_COLUMNS
 from tapeworks.plans.deliveries import KEYS, OIL_PRODUCTION_SCHEMA, check_deliveries, latest_rows
+from tapeworks.sinks.catalog import written
 from tapeworks.sources.tape_tables import RECORD_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -33,23 +41,51 @@ HISTORY_SCHEMA = f"source_file string, reason string, {OIL_PRODUCTION_SCHEMA}"
 LOGGED = ["oil_production_bbl", "casinghead_gas_mcf", "present_oil_status_bbl"]
 # Rows the stream starts from count as older than every volume.
 BASE = ""
+# Folders that one merge takes together.
+MERGED_TOGETHER = 16
 
 
 class VolumeHistory:
-    """The rows of every applied volume, one folder per batch below ``root``."""
+    """The rows of every applied volume, one folder per batch and per merge below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merged_together: int = MERGED_TOGETHER):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merged_together = merged_together
 
-    def _complete(self, batch: str) -> list[str]:
-        """Folders with a success marker; ``batch`` may be ``*``. Only names are listed."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/applied/{batch}/*/_SUCCESS")
+    def _names(self, pattern: str) -> list[str]:
+        """Paths below ``root`` that match; only names are listed."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
         found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return sorted(f.getPath().getParent().toString() for f in found or [])
+        return sorted(f.getPath().toString() for f in found or [])
+
+    def _complete(self, folder: str) -> list[str]:
+        """The first attempt at ``folder`` that has a success marker, if any."""
+        return [name.removesuffix("/_SUCCESS") for name in self._names(f"{folder}/*/_SUCCESS")][:1]
 
     def applied(self, batch: str) -> bool:
-        return bool(self._complete(batch))
+        return bool(self._complete(f"applied/{batch}"))
+
+    def _folders(self, first: int = 0, last: int | None = None) -> tuple[list[str], list[str]]:
+        """Folders that hold every batch from ``first`` to ``last`` once: those with latest rows, and those with replaced ones."""
+        latest: list[str] = []
+        replaced: list[str] = []
+        done: list[range] = []
+        spans = [tuple(map(int, name.rsplit("/", 1)[1].split("-"))) for name in self._names("merged/*")]
+        for begin, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+            if begin < first or (last is not None and end > last) or any(begin in d for d in done):
+                continue
+            # The latest rows are written last, so their marker stands for the whole merge.
+            for marker in self._names(f"merged/{begin}-{end}/*/latest/_SUCCESS")[:1]:
+                attempt = marker.removesuffix("/latest/_SUCCESS")
+                latest.append(f"{attempt}/latest")
+                replaced.append(f"{attempt}/replaced")
+                done.append(range(begin, end + 1))
+        for name in self._names("applied/[0-9]*"):
+            batch = name.rsplit("/", 1)[1]
+            if int(batch) >= first and (last is None or int(batch) <= last) and not any(int(batch) in d for d in done):
+                latest += self._complete(f"applied/{batch}")
+        return latest, replaced
 
     def append(self, batch: str, rows: DataFrame) -> None:
         rows.write.mode("errorifexists").parquet(f"{self.root}/applied/{batch}/{uuid.uuid4().hex}")
@@ -59,22 +95,43 @@ class VolumeHistory:
         if not self.applied("base"):
             self.append("base", rows.select(F.lit(BASE).alias("source_file"), F.lit(None).cast("string").alias("reason"), "*"))
 
-    def _entries(self) -> DataFrame:
-        folders = self._complete("*")
+    def merge(self, batch: int) -> None:
+        """Merge the folders of every level that ``batch`` fills up."""
+        width = self.merged_together
+        while (batch + 1) % width == 0:
+            first = batch + 1 - width
+            latest, replaced = self._folders(first, batch)
+            entries = self._read(latest)
+            rows = entries.where(F.col("reason").isNull())
+            place = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.desc("source_file")))
+            placed = written(rows.withColumn("place", place), f"{self.root}/merging/{uuid.uuid4().hex}")
+            attempt = f"{self.root}/merged/{first}-{batch}/{uuid.uuid4().hex}"
+            older = placed.where("place > 1").drop("place")
+            written(older.unionByName(self._read(replaced)) if replaced else older, f"{attempt}/replaced")
+            written(placed.where("place = 1").drop("place").unionByName(entries.where(F.col("reason").isNotNull())), f"{attempt}/latest")
+            width *= self.merged_together
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
 
+    def _latest(self) -> DataFrame:
+        """The entries that no merge has found replaced."""
+        return self._read(self._complete("applied/base") + self._folders()[0])
+
     def rows(self) -> DataFrame:
-        return self._entries().where(F.col("reason").isNull()).drop("reason")
+        latest, replaced = self._folders()
+        entries = self._read(self._complete("applied/base") + latest + replaced)
+        return entries.where(F.col("reason").isNull()).drop("reason")
 
     def state(self) -> DataFrame:
         """One row per lease-month, that of its latest volume."""
-        return latest_rows(self.rows())
+        return latest_rows(self._latest().where(F.col("reason").isNull()))
 
     def rejected(self) -> DataFrame:
         """Volumes set aside, with the rules they break."""
-        return self._entries().where(F.col("reason").isNotNull()).select("source_file", "reason")
+        return self._latest().where(F.col("reason").isNotNull()).select("source_file", "reason")
 
     def changes(self) -> DataFrame:
         """Lease-months that a volume added or restated, with the figures before and after."""
@@ -95,6 +152,7 @@ def apply_volumes(
     base: DataFrame | None = None,
     volumes_per_batch: int = 64,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    merged_together: int = MERGED_TOGETHER,
 ) -> VolumeHistory:
     """Apply every volume that has arrived in ``incoming`` to the history at ``root``.
 
@@ -102,7 +160,7 @@ def apply_volumes(
     after a stop, goes on with the volumes not applied yet. ``base`` holds the
     lease-month rows to start from.
     """
-    history = VolumeHistory(spark, root)
+    history = VolumeHistory(spark, root, merged_together)
     if base is not None:
         history.start_from(base)
 
@@ -115,6 +173,7 @@ def apply_volumes(
         history.append(name, checked.rows.unionByName(checked.rejected, allowMissingColumns=True))
         for volume in checked.rejected.toLocalIterator():
             logger.warning("volume %s set aside: %s", volume["source_file"], volume["reason"])
+        history.merge(batch_id)
 
     stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", volumes_per_batch).parquet(incoming)
     (

@@ -3,7 +3,7 @@
 from ebcdic_records import packed, record, text
 
 from tapeworks.session import fresh_folder
-from tapeworks.streaming.production_volumes import VolumeHistory, log_production_changes, upsert_production_volumes
+from tapeworks.streaming.production_volumes import VolumeHistory, apply_volumes, log_production_changes, upsert_production_volumes
 
 
 def _volume(oil: int, duplicate_root: bool = False):
@@ -56,3 +56,20 @@ def test_change_log(spark):
     for _ in range(2):
         log = log_production_changes(spark, f"{incoming}/*", f"{run}/state", base, volumes_per_batch=1).collect()
         assert [(r.source_file, r.change, r.old_oil_production_bbl, r.oil_production_bbl) for r in log] == [("W2.ebc", "restated", 100, 50)]
+
+
+def test_merged_batches_read_alike(spark):
+    run = fresh_folder(spark, "stream-test")
+    # Made-up deliveries: figures that change now and then, one volume with a repeated root.
+    for i in range(5):
+        _write_volume(spark, f"{run}/incoming", f"V{i}.ebc", _volume(100 + i // 2, duplicate_root=i == 2))
+    plain = apply_volumes(spark, f"{run}/incoming/*", f"{run}/plain", volumes_per_batch=1)
+    merged = apply_volumes(spark, f"{run}/incoming/*", f"{run}/merged", volumes_per_batch=1, merged_together=2)
+    latest, replaced = merged._folders()
+    assert (len(latest), len(replaced)) == (2, 1) and len(plain._folders()[0]) == 5
+    for read in (VolumeHistory.state, VolumeHistory.rows, VolumeHistory.rejected, VolumeHistory.changes):
+        assert sorted(map(str, read(merged).collect())) == sorted(map(str, read(plain).collect()))
+    # A merge that a stop has cut short has no marker; its parts are read instead.
+    half = VolumeHistory(spark, f"{run}/merged")
+    plain.rows().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{run}/merged/merged/0-15/stopped/latest")
+    assert half._folders() == (latest, replaced)
