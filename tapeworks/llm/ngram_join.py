@@ -13,7 +13,8 @@ Jaccard similarity is at least 0.8.
    joined to its smallest id, and the next step tells them apart.
 4. Each group's full shingle sets are compared pair by pair, in blocks that bound
    a task's memory. Tasks return link counts and one link per text that
-   joins it to its class, never all pairs.
+   joins it to its class, never all pairs. Where only classes are wanted, most
+   pairs of a large group need no comparison.
 
 Defined results: null and empty texts have no shingles and equal only each
 other; texts of fewer than five words are one shingle; repeated rows count as
@@ -23,11 +24,11 @@ gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.components import connected_components
@@ -152,14 +153,15 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select(*others, "text").mapInArrow(collect, f"{schema}, codes binary")
 
 
-def verified_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """``id``, ``root`` and ``links`` per text and task, for rows of id, copies, group, block, blocks and codes.
+def verified_links(sets: DataFrame, meets: Column, similarity: float) -> DataFrame:
+    """``id``, ``root`` and ``links`` per text and task, for rows of id, copies, group and codes.
 
     ``links`` is the number of documents linked to the text by this task and
-    ``root`` a text of the same class. The blocks 0 to ``blocks`` of a group meet in pairs.
+    ``root`` a text of the same class. ``meets`` lists the tasks (x, y) of its
+    group that a text goes to, and its side there: if x and y differ, only
+    texts of different sides are compared.
     """
-    met = F.transform(F.sequence(F.lit(0), F.col("blocks")), lambda x: F.struct(F.least(x, "block").alias("x"), F.greatest(x, "block").alias("y")))
-    spread = sets.select("id", "copies", "group", "block", "codes", F.explode(met).alias("m")).select("*", "m.x", "m.y").drop("m")
+    spread = sets.select("id", "copies", "group", "codes", F.explode(meets).alias("m")).select("*", "m.x", "m.y", "m.side").drop("m")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["group", "x", "y"]):
@@ -167,7 +169,7 @@ def verified_links(sets: DataFrame, similarity: float) -> DataFrame:
             sizes = np.array([len(r) // 8 for r in raw])
             _, codes = np.unique(np.frombuffer(b"".join(raw), np.uint64), return_inverse=True)
             starts = np.concatenate([[0], np.cumsum(sizes)])
-            copies, block = group.column("copies").to_numpy(), group.column("block").to_numpy()
+            copies, side = group.column("copies").to_numpy(), group.column("side").to_numpy()
             across = group.column("x")[0].as_py() != group.column("y")[0].as_py()
             links, roots = np.zeros(len(raw), np.int64), np.arange(len(raw))
             mark = np.zeros(codes.max() + 1, np.int64)
@@ -177,7 +179,7 @@ def verified_links(sets: DataFrame, similarity: float) -> DataFrame:
                 mark[codes[starts[i] : starts[i + 1]]] = 0
                 alike = common >= similarity * (sizes[i] + sizes[i + 1 :] - common) - 1e-9
                 if across:
-                    alike &= block[i + 1 :] != block[i]
+                    alike &= side[i + 1 :] != side[i]
                 linked = i + 1 + np.flatnonzero(alike)
                 links[linked] += copies[i]
                 links[i] += copies[linked].sum()
@@ -191,33 +193,94 @@ def verified_links(sets: DataFrame, similarity: float) -> DataFrame:
     return spread.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, f"id {kind}, root {kind}, links bigint")
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``block`` and ``blocks``: a group of id and group is dealt over blocks of about BLOCK_TEXTS texts."""
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > BLOCK_TEXTS)
+    sizes = written(sizes.select("group", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("many")), "large-groups")
+    dealt = members.join(broadcast_if_small(sizes), "group", "left").withColumn("blocks", F.coalesce("many", F.lit(1))).drop("many")
+    return dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def each_of(count: str, task: Callable[[Column], tuple[Column, Column, Column]]) -> Column:
+    """The tasks (x, y, side) for 0 up to the column ``count``."""
+    return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda n: meeting(*task(n)))
+
+
+def meeting(x: Column, y: Column, side: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"), side.alias("side"))
+
+
+class Candidates:
+    """The different texts of ``docs`` and the groups within which links are possible."""
+
+    def __init__(self, docs: DataFrame, similarity: float, words: int, recall: float) -> None:
+        self.words = words
+        self.known = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
+        digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+        self.coded = written(self.known.select("id", digest.alias("digest")), "text-digests")
+        self.classes = written(self.coded.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "text-classes")
+        firsts = self.classes.select(F.col("first").alias("id"), "copies")
+        bands = minhash_bands(self.known, words, band_rows(similarity, recall)).join(firsts, "id", "left_semi")
+        bands = written(bands.dropDuplicates(["id"]), "bands")
+        groups = connected_components(candidate_links(bands, similarity)).withColumnRenamed("component", "group")
+        self.members = written(in_blocks(groups).join(firsts, "id"), "candidates")
+
+    def sets(self, members: DataFrame) -> DataFrame:
+        """The shingle sets of some members, with the members' columns."""
+        return shingle_sets(self.known.join(broadcast_if_small(members), "id").dropDuplicates(["id"]), self.words)
+
+    def documents(self, linked: DataFrame) -> DataFrame:
+        """``doc_id``, ``class_id`` and ``copies`` of every document, with the text's ``first`` document."""
+        found = self.classes.join(linked.withColumnRenamed("id", "first"), "first", "left")
+        found = found.select("digest", "first", "copies", F.coalesce("component", "first").alias("class_id"))
+        return self.coded.join(found, "digest").withColumnRenamed("id", "doc_id")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL) -> DataFrame:
     """One row per document that has an id: doc_id, ``class_id`` and ``n_links``.
 
     ``class_id`` is the smallest doc_id of all documents reached over links,
     ``n_links`` the number of other documents with a similar or the same text.
-    ``docs`` has doc_id and text; other columns are not read.
+    ``docs`` has doc_id and text; other columns are not read. To count links, all
+    texts of a group are compared; ``near_duplicate_classes`` compares fewer.
+    """
+    found = Candidates(docs, similarity, words, recall)
+    all_blocks = each_of("blocks", lambda n: (F.least(n, "block"), F.greatest(n, "block"), F.col("block")))
+    verified = written(verified_links(found.sets(found.members), all_blocks, similarity), "verified-links")
+    linked = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    counts = verified.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
+    rows = found.documents(linked).join(counts, "first", "left")
+    return rows.select("doc_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS, recall: float = RECALL) -> DataFrame:
+    """``doc_id`` and ``class_id`` as ``near_duplicates`` gives them, without comparing all texts of a large group.
+
+    First every block is compared within itself and with the group's smallest id.
+    Only texts that this leaves outside the smallest id's class are then compared
+    with the other blocks. So a group of copies of one text costs in proportion
+    to its size.
     """
-    known = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    coded = written(known.select("id", digest.alias("digest")), "text-digests")
-    classes = written(coded.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "text-classes")
-
-    bands = minhash_bands(known, words, band_rows(similarity, recall)).join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    bands = written(bands.dropDuplicates(["id"]), "bands")
-    groups = connected_components(candidate_links(bands, similarity))
-    place = F.row_number().over(Window.partitionBy("component").orderBy("id")) - 1
-    members = groups.select("id", F.col("component").alias("group"), F.floor(place / BLOCK_TEXTS).cast("int").alias("block"))
-    members = members.withColumn("blocks", F.max("block").over(Window.partitionBy("group")))
-    members = written(members.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "candidates")
-
-    texts = known.join(broadcast_if_small(members), "id").dropDuplicates(["id"])
-    verified = written(verified_links(shingle_sets(texts, words), similarity), "verified-links")
+    found = Candidates(docs, similarity, words, recall)
+    own = F.array(meeting(F.col("block"), F.col("block"), F.col("block")))
+    within = F.when(F.col("id") == F.col("group"), each_of("blocks", lambda n: (n, n, F.col("block")))).otherwise(own)
+    verified = written(verified_links(found.sets(found.members), within, similarity), "links-within-blocks")
     linked = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = verified.groupBy("id").agg(F.sum("links").alias("links"))
-    found = classes.join(counts.withColumnRenamed("id", "first"), "first", "left").join(linked.withColumnRenamed("id", "first"), "first", "left")
-    found = found.select("digest", F.coalesce("component", "first").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return coded.join(found, "digest").select(F.col("id").alias("doc_id"), "class_id", "n_links")
+
+    large = found.members.filter("blocks > 1")
+    apart = large.join(linked, "id", "left").filter("component IS NULL OR component != group").select("id", "group")
+    apart = written(apart, "texts-apart")
+    if apart.isEmpty():
+        return found.documents(linked).select("doc_id", "class_id")
+    apart = written(in_blocks(apart).select("id", "group", F.col("block").alias("part"), F.col("blocks").alias("parts")), "texts-apart")
+    parts = broadcast_if_small(written(apart.select("group", "parts").distinct(), "parts-apart"))
+    members = large.join(parts, "group").join(apart.select("id", "part"), "id", "left")
+    as_member = each_of("parts", lambda n: (-1 - n, F.col("block"), F.col("block")))
+    as_apart = each_of("blocks", lambda n: (-1 - F.col("part"), n, F.lit(-1)))
+    across = F.when(F.col("part").isNull(), as_member).otherwise(F.concat(as_member, as_apart))
+    more = verified_links(found.sets(written(members, "candidates-apart")), across, similarity)
+    pairs = linked.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more.select("id", "root"))
+    return found.documents(connected_components(pairs)).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
@@ -225,7 +288,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words:
 
     Of rows that repeat this doc_id the first by text stays; rows without a doc_id all stay.
     """
-    classes = near_duplicates(docs, similarity, words)
+    classes = near_duplicate_classes(docs, similarity, words)
     surplus = written(classes.filter("doc_id != class_id").select(F.col("doc_id").alias("surplus_id")).distinct(), "surplus")
     rows = docs.select(F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(surplus), F.col("row.doc_id") == F.col("surplus_id"), "left_anti")

@@ -58,6 +58,28 @@ def test_blocks_lose_no_link(docs, monkeypatch):
     whole = sorted(ngram_join.near_duplicates(docs).collect())
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 2)
     assert sorted(ngram_join.near_duplicates(docs).collect()) == whole
+    assert sorted(ngram_join.near_duplicate_classes(docs).collect()) == [(r.doc_id, r.class_id) for r in whole]
+
+
+def test_classes_of_a_large_group_cost_in_proportion(spark, monkeypatch):
+    dice = random.Random(3)
+    base = dice.choices(VOCABULARY, k=120)
+    texts = [" ".join([*base[:-2], f"a{i}", f"b{i}"]) for i in range(240)]
+    chain = [" ".join([*(f"c{k}" for k in range(step)), *base[step:]]) for step in range(0, 60, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts + chain)), "doc_id long, text string")
+    sent, plain = [], ngram_join.written
+
+    def counted(df, purpose):
+        out = plain(df, purpose)
+        if purpose == "links-within-blocks":
+            sent.append(out.count())
+        return out
+
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(ngram_join, "written", counted)
+    rows = ngram_join.near_duplicate_classes(docs).collect()
+    assert {r.class_id for r in rows} == {0} and len(rows) == len(texts + chain)
+    assert len(sent) == 1 and sent[0] < 1.2 * len(rows)
 
 
 def test_large_bucket_is_never_brought_together(docs, monkeypatch):
