@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tapeworks.llm import chat_format, decontamination, ngram_join, suffix_dedup
+from tapeworks.llm.components import connected_components
 
 VOCABULARY = [f"w{i}" for i in range(400)]
 
@@ -54,6 +55,23 @@ def test_links_equal_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_components_equal_plain_merging(spark):
+    dice = random.Random(11)
+    names = dice.sample(range(1000), 400)
+    chain = list(zip(names[:60], names[1:61], strict=True))
+    star = [(names[100], other) for other in names[101:180]]
+    loose = [(dice.choice(names[200:]), dice.choice(names[200:])) for _ in range(120)]
+    pairs = [*chain, *star, *loose, *star[:5], (names[0], names[0]), (2000, 2000)]
+    label = {x: x for pair in pairs for x in pair}
+    for a, b in pairs:
+        low, high = sorted((label[a], label[b]))
+        label = {x: low if at == high else at for x, at in label.items()}
+    linked = {x for a, b in pairs if a != b for x in (a, b)}
+    rows = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert sorted(rows) == sorted((x, label[x]) for x in linked)
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_blocks_lose_no_link(docs, monkeypatch):
     whole = sorted(ngram_join.near_duplicates(docs).collect())
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 2)
