@@ -45,26 +45,25 @@ def count_neighbours(points: DataFrame, id_column: str, group_column: str, dista
     places = named.groupBy(*place).agg(F.count(F.lit(1)).alias("points"), F.min(id_column).alias("first_id"), F.max(id_column).alias("last_id"))
     # The edge is a little longer than the distance, so that rounding can't separate neighbours.
     edge = distance_m * 1.0001
-    here = places.select(*place, "points", F.explode(_cells(edge, 1)).alias("cell"))
-    there = places.select(*[F.col(c).alias(f"other_{c}") for c in [*place, "points", "first_id"]], _cells(edge, 0)[0].alias("cell"))
+    here = places.select(*place, "points", "first_id", "last_id", _cells(edge, 0)[0].alias("cell"))
+    there = places.select(*[F.col(c).alias(f"other_{c}") for c in [*place, "points", "first_id"]], F.explode(_cells(edge, 1)).alias("cell"))
     away = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("other_latitude"), F.col("other_longitude"))
-    pairs = here.join(there, "cell").withColumn("away", away).where(F.col("away") <= distance_m)
+    pairs = here.join(there.hint("merge"), "cell").withColumn("away", away).where(F.col("away") <= distance_m)
     same_group = F.col("group").eqNullSafe(F.col("other_group"))
     same_place = same_group & (F.col("latitude") == F.col("other_latitude")) & (F.col("longitude") == F.col("other_longitude"))
-    around = pairs.groupBy(*place).agg(
+    # Every place is found at least by itself.
+    known = pairs.groupBy(*[F.col(c).alias(f"k_{c}") for c in place], "points", "first_id", "last_id").agg(
         (F.sum("other_points") - 1).alias("neighbours"),
         F.sum(F.when(same_group, 0).otherwise(F.col("other_points"))).alias("other_group_neighbours"),
         F.min(F.when(~same_place, F.struct("away", F.col("other_first_id").alias("id")))).alias("next"),
     )
-    known = places.join(around.select(*[F.col(c).alias(f"a_{c}") for c in place], "neighbours", "other_group_neighbours", "next"), _same_place(place))
-    known = known.select(*[F.col(c).alias(f"k_{c}") for c in place], "points", "first_id", "last_id", "neighbours", "other_group_neighbours", "next")
     # Another point of the same place and group is as near as can be.
     twin = F.when(F.col("points") > 1, F.struct(F.lit(0.0).alias("away"), F.when(F.col(id_column) == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")).alias("id")))
     nearest = F.least(twin, F.col("next"))
-    joined = named.join(known, _same_place(place, "k_"))
+    joined = named.join(known.hint("merge"), _same_place(place))
     return joined.select(*points.columns, "neighbours", "other_group_neighbours", nearest["id"].alias("nearest_id"), nearest["away"].alias("nearest_m"))
 
 
-def _same_place(place: list[str], prefix: str = "a_") -> Column:
-    latitude, longitude, group = (F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in place)
+def _same_place(place: list[str]) -> Column:
+    latitude, longitude, group = (F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in place)
     return latitude & longitude & group

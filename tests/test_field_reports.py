@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapeworks.operators.nearby import EARTH_RADIUS_M, count_neighbours
 from tapeworks.plans import field_reports
@@ -98,3 +99,12 @@ def test_neighbours_equal_brute_force(spark):
             assert r.nearest_id in {b[0] for d, b in near if d <= r.nearest_m + 1e-3}
         else:
             assert r.nearest_id is None and r.nearest_m is None
+
+
+def test_neighbours_are_found_without_a_broadcast(spark, tmp_path):
+    """Compressed files look small enough to broadcast; what is read from them may not be."""
+    points = spark.range(2000).select(F.col("id").cast("string").alias("well"), F.lit("a").alias("lease"), (30 + F.col("id") / 1000).alias("latitude"), F.lit(-100.0).alias("longitude"))
+    points.write.parquet(f"{tmp_path}/points")
+    counted = count_neighbours(spark.read.parquet(f"{tmp_path}/points"), "well", "lease", 150.0)
+    assert counted.groupBy("neighbours").count().orderBy("neighbours").collect() == [(1, 2), (2, 1998)]
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
