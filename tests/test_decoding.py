@@ -1,9 +1,13 @@
 """Field encodings decoded as Spark columns."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tapeworks.functions.ebcdic import ebcdic_to_text, packed_field, text_field, zoned_field
+from tapeworks.plans.ingest import ingest_production, ingest_wellbores
+from tapeworks.sources.tape_tables import read_records
 
 
 def _one(spark, raw: bytes, expr):
@@ -76,3 +80,19 @@ def test_decimal_label(spark, value, label):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(decimal_label("x").alias("v")).first()["v"] == label
+
+
+@pytest.mark.parametrize("tape, ingest", [("production_tape", ingest_production), ("wellbore_tape", ingest_wellbores)])
+def test_decoding_is_short_enough_to_be_compiled(spark, sf001, capsys, tape, ingest):
+    """The JVM only interprets methods of more than 8,000 bytes, which is several times slower."""
+    frames = {}
+
+    def keep(df, name):
+        frames[name] = df
+        return df
+
+    ingest(read_records(spark, sf001, tape), keep=keep)
+    capsys.readouterr()
+    frames["decoded"].explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

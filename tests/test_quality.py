@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tapeworks.operators.quality import ContractViolation, enforce, quality_report
+from tapeworks.operators.quality import ContractViolation, enforce, failing_rows, quality_report
 from tapeworks.plans import contracts, jobs
 
 
@@ -117,3 +117,13 @@ def test_operators_are_not_held_up_by_other_companies(spark, sf001, tmp_path):
 def test_the_year_ceiling_is_the_users(spark, sf001):
     newest = lambda **options: jobs.wells(spark, sf001, **options).agg(F.max("orig_compl_year")).first()[0]
     assert newest(last_year=1990) <= 1990 < newest()
+
+
+def test_rows_of_repeated_keys_are_found_without_a_broadcast(spark, tmp_path):
+    """Compressed files look small enough to broadcast; what is read from them may not be."""
+    schema = "source_file string, record_index bigint, district_code string, lease_nbr string, oil_gas_code string, operator_number string"
+    rows = [("a", i, "01", lease, "O", "000001") for i, lease in enumerate(["000001", "000002", "000001"])]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/rows")
+    failing = failing_rows(spark.read.parquet(f"{tmp_path}/rows"), contracts.P4_ROOT, F.col("record_index"))
+    assert "Broadcast" not in failing._jdf.queryExecution().executedPlan().toString()
+    assert [(r.rule, r.row_key) for r in failing.collect()] == [("repeat", "2")]
